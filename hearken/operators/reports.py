@@ -328,6 +328,10 @@ SELECT {m_sql('deploy_datetime')} AS deploymonth_abs,
 FROM campaign WHERE status = 'completed' AND deploy_datetime IS NOT NULL
 GROUP BY 1
 """
+STATUS_COUNTS_SQL = f"""
+SELECT {m_sql('deploy_datetime')} AS deploymonth_abs, status, CAST(count(*) AS BIGINT) AS n_calls
+FROM campaign GROUP BY 1, 2
+"""
 CALL_STATUS_MIX_SQL = LESSON_CTES + f"""
 SELECT {m_sql('deploy_datetime')} AS deploymonth_abs, status, CAST(count(*) AS BIGINT) AS n_calls
 FROM all_call_fact GROUP BY 1, 2
