@@ -19,6 +19,7 @@ from hearken.operators import reports as rp
 from hearken.operators.merge import latest_versions
 from hearken.plans import context as names
 from hearken.plans import incremental as inc
+from hearken.plans import merges
 from hearken.plans import refresh
 from hearken.plans.context import MONTH_PARTITION, JobContext
 
@@ -185,6 +186,16 @@ def incremental_month_refresh(spark: SparkSession, source_dir: str) -> DataFrame
     return inc.incremental_month_refresh(_ctx(spark, source_dir))
 
 
+def call_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current-call table rebuilt by merging the call log in updated_on batches."""
+    return merges.call_fact_upsert(_ctx(spark, source_dir))
+
+
+def program_starts_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """program_experience rebuilt by merging enrolment rows in batches."""
+    return merges.program_starts_merge(_ctx(spark, source_dir))
+
+
 # Data quality ----------------------------------------------------------------
 
 def call_log_validation(spark: SparkSession, source_dir: str) -> DataFrame:

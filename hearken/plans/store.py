@@ -31,11 +31,15 @@ class PartitionedTable:
     """A warehouse table replaced one partition at a time."""
 
     def __init__(self, warehouse: Warehouse, name: str, schema: T.StructType,
-                 partition_column: str):
+                 partition_column: str, cluster: bool | None = None):
         self.warehouse = warehouse
         self.name = name
         self.schema = schema
         self.partition_column = partition_column
+        # Hash buckets are sized by their count, so one task per bucket writes
+        # one file per bucket.  Calendar months are not: a month of a large
+        # log is far too big for one task, so month tables are not clustered.
+        self.cluster = (partition_column == BUCKET) if cluster is None else cluster
 
     @property
     def spark(self):
@@ -80,7 +84,10 @@ class PartitionedTable:
             return values
         old = self.read_parts(values)
         ensure_checkpoint_dir(self.spark)
-        merged = merge(old, batch).select(*self.schema.names).checkpoint(eager=True)
+        merged = merge(old, batch).select(*self.schema.names)
+        if self.cluster:
+            merged = merged.repartition(len(values), self.partition_column)
+        merged = merged.checkpoint(eager=True)
         if self.exists():
             self.replace(merged)
         else:
