@@ -114,7 +114,11 @@ def read_source(spark: SparkSession, root: str, name: str, strict: bool = False)
     checked, and every declared column is cast to its declared type.  Optional
     columns that are absent come back as typed NULLs.
     """
-    raw = spark.read.parquet(_source_path(root, name))
+    return declare(spark.read.parquet(_source_path(root, name)), name, strict)
+
+
+def declare(raw: DataFrame, name: str, strict: bool = False) -> DataFrame:
+    """Check ``raw`` against the declared schema of ``name`` and select it typed."""
     present = check_schema(name, raw.schema, strict=strict)
     cols = []
     for f in SOURCE_SCHEMAS[name].fields:
