@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearken.operators import approx as ap
 from hearken.operators import dimensions as dims
 from hearken.operators import lessons as ls
+from hearken.operators import models as ml
 from hearken.operators import listening as lg
 from hearken.operators import quality as qa
 from hearken.operators import reports as rp
@@ -332,3 +333,23 @@ def approx_content_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def listen_share_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return ap.listen_share_quantiles(_tiers(_ctx(spark, source_dir)))
+
+
+# Models ----------------------------------------------------------------------
+
+def pace_tier_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted month-3 lesson-pace tier of every enrolment."""
+    ctx = _ctx(spark, source_dir)
+    return ml.pace_tier_forecast(_totals(ctx), ctx.enrolled(), _pace(ctx)).predictions
+
+
+def dropout_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk that a user active in the latest month has no completed call next month."""
+    ctx = _ctx(spark, source_dir)
+    monthly = lg.monthly_listening(ctx.listening_fact())
+    return ml.dropout_forecast(ctx.sources.campaign, monthly).predictions
+
+
+def listener_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users grouped by the shape of their first six months of listening share."""
+    return ml.listener_segments(_tiers(_ctx(spark, source_dir)))
