@@ -21,3 +21,44 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# A key is hot when it holds more rows than a task should handle alone.  Hot
+# keys are found with one aggregation over the key columns (combined
+# map-side), and at most MAX_HOT_KEYS of them -- the largest -- are split, so
+# the set that is broadcast has a fixed bound whatever the data size.
+HOT_KEY_ROWS = 2_000_000
+MAX_HOT_KEYS = 10_000
+SALT_BUCKETS = 64
+_HOT, _SALT = "_hot_key", "_salt"
+
+
+def hot_keys(big: DataFrame, keys: list[str], hot_rows: int = HOT_KEY_ROWS,
+             max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """The (at most ``max_hot``) keys of ``big`` holding more than ``hot_rows`` rows."""
+    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return (counts.where(F.col("_rows") > hot_rows)
+            .orderBy(F.col("_rows").desc()).limit(max_hot).select(*keys))
+
+
+def salted_join(big: DataFrame, small: DataFrame, keys: list[str],
+                hot_rows: int = HOT_KEY_ROWS, buckets: int = SALT_BUCKETS,
+                max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """Inner equi-join of a large, possibly skewed side with a keyed dimension.
+
+    Rows of a hot key are spread over ``buckets`` partitions by a hash of the
+    whole row (deterministic, so retried tasks place rows the same way); the
+    dimension's rows for hot keys are repeated once per bucket.  Other keys
+    join as usual.  The result equals ``big.join(small, keys)``.
+    """
+    hot = F.broadcast(hot_keys(big, keys, hot_rows, max_hot).withColumn(_HOT, F.lit(True)))
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = (big.join(hot, keys, "left")
+                  .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(row_hash, F.lit(buckets)))
+                              .otherwise(F.lit(0)).cast("int"))
+                  .drop(_HOT))
+    copies = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
+        F.array(F.lit(0)))
+    salted_small = (small.join(hot, keys, "left")
+                    .withColumn(_SALT, F.explode(copies)).drop(_HOT))
+    return salted_big.join(salted_small, [*keys, _SALT]).drop(_SALT)

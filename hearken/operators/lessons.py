@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hearken.functions.calendar import elapsed_months, month_index
 from hearken.functions.tiers import PACE_CHECKPOINTS, PACE_HIGH, PACE_LOW, pace_tier
-from hearken.operators.joins import bounded_broadcast
+from hearken.operators.joins import HOT_KEY_ROWS, bounded_broadcast, salted_join
 from hearken.operators.sqlparts import LESSON_CTES
 
 COMPLETED = "completed"
@@ -36,21 +36,25 @@ ALL_CALL_FACT_COLUMNS = ("user_id", "created_on", "deploy_datetime", "status", "
                          "prog_start", "listen_secs", "channel_id", "maxseq")
 
 
-def completed_call_fact(campaign: DataFrame, programseq: DataFrame,
-                        enrolled: DataFrame) -> DataFrame:
+ENROLMENT_KEY = ["user_id", "program_id"]
+
+
+def completed_call_fact(campaign: DataFrame, programseq: DataFrame, enrolled: DataFrame,
+                        hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One row per completed call with an enrolment and a known lesson slot.
 
     ``enrolled`` is ``dimensions.enrolments``.  The program comes from the
     call; the slot only supplies its lesson number.  No deduplication and no
-    cap.
+    cap.  Calls are not aggregated, so enrolments with more than ``hot_rows``
+    calls are spread over many tasks (``salted_join``).
     """
     slots = bounded_broadcast(programseq.select(F.col("id").alias("programseq_id"),
                                                 "sequence_index"))
     calls = (campaign.where(F.col("status") == COMPLETED)
-             .select("user_id", "program_id", "programseq_id", "deploy_datetime",
-                     "listen_secs")
+             .select("id", "updated_on", "user_id", "program_id", "programseq_id",
+                     "deploy_datetime", "listen_secs")
              .join(slots, "programseq_id"))
-    return (calls.join(enrolled, ["user_id", "program_id"])
+    return (salted_join(calls, enrolled, ENROLMENT_KEY, hot_rows)
             .select(*COMPLETED_CALL_FACT_COLUMNS))
 
 
@@ -105,11 +109,12 @@ def pace_tiers(progress: DataFrame, checkpoints: Sequence[int] = PACE_CHECKPOINT
                     "cumsec", pace_tier("cumlesson", "ab_months_in", low, high).alias("hml")))
 
 
-def all_call_fact(campaign: DataFrame, enrolled: DataFrame) -> DataFrame:
+def all_call_fact(campaign: DataFrame, enrolled: DataFrame,
+                  hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every call row of any status with an enrolment; no lesson-slot join."""
-    calls = campaign.select("user_id", "program_id", "deploy_datetime", "status",
-                            "listen_secs")
-    return calls.join(enrolled, ["user_id", "program_id"]).select(*ALL_CALL_FACT_COLUMNS)
+    calls = campaign.select("id", "updated_on", "user_id", "program_id", "deploy_datetime",
+                            "status", "listen_secs")
+    return salted_join(calls, enrolled, ENROLMENT_KEY, hot_rows).select(*ALL_CALL_FACT_COLUMNS)
 
 
 def call_count(campaign: DataFrame) -> DataFrame:
