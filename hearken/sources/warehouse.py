@@ -17,9 +17,14 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "hearken.warehouse.dir"
 
+# Partition values (calendar months) a table is expected to hold; each gets
+# about shuffle-partitions / this many files.
+EXPECTED_PARTITION_VALUES = 32
+
 
 class WriteToInput(ValueError):
     """A job tried to overwrite a table that its own plan reads."""
@@ -66,10 +71,26 @@ class Warehouse:
             if _norm(f).startswith(target):
                 raise WriteToInput(f"table {name!r} is read by the plan that would overwrite it")
 
+    def clustered(self, df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Group rows by partition value before a partitioned write.
+
+        Without this every task writes one file per partition value it holds,
+        so a table gets tasks x values files.  Rows are hashed on the
+        partition columns plus a salt of the row, giving each value about
+        ``shuffle partitions / EXPECTED_PARTITION_VALUES`` files: one value is
+        never forced into a single task, and the file count stays bounded.
+        """
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        salts = max(1, parts // EXPECTED_PARTITION_VALUES)
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
+        return df.repartition(*[F.col(c) for c in partition_by], salt)
+
     def overwrite(self, df: DataFrame, name: str,
                   partition_by: Sequence[str] | None = None) -> DataFrame:
         """Replace table ``name`` with the rows of ``df`` and return the stored table."""
         self._guard(df, name)
+        if partition_by:
+            df = self.clustered(df, partition_by)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -84,7 +105,8 @@ class Warehouse:
         first (``checkpoint``) so the old files are no longer needed when the
         new ones are committed.
         """
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (self.clustered(df, partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
