@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hearken.functions.calendar import elapsed_months, month_index
 from hearken.functions.tiers import safe_ratio
 from hearken.operators.lessons import COMPLETED
+from hearken.operators.merge import latest_versions
 from hearken.operators.sqlparts import ENGAGEMENT_CTES, LESSON_CTES, e_sql, m_sql, ratio_sql
 
 SLICE_COLUMNS = ("listen_secs_capped", "duration_secs", "consume_frac", "users")
@@ -220,6 +221,59 @@ def top_episodes_by_completions(campaign: DataFrame, n: int = 20) -> DataFrame:
                       "completed_calls")
 
 
+def answer_rate_by_hour(campaign: DataFrame) -> DataFrame:
+    """Share of dialled calls that were completed, by program and hour of dialling.
+
+    Only current call versions count (the latest ``updated_on`` per call id),
+    so a call queued and later completed counts once, as completed; queued
+    calls that were never dialled further are left out.  Helps choose when
+    to call.
+    """
+    calls = latest_versions(campaign.select("id", "updated_on", "program_id", "status",
+                                            "attempted_timestamp"))
+    dialled = calls.where((F.col("status") != "queued") & F.col("attempted_timestamp").isNotNull())
+    out = (dialled.groupBy("program_id", F.hour("attempted_timestamp").alias("hour"))
+           .agg(F.count(F.lit(1)).alias("calls"),
+                F.count(F.when(F.col("status") == COMPLETED, True)).alias("completed")))
+    return out.withColumn("answer_rate", F.col("completed").cast("double") / F.col("calls"))
+
+
+def episode_completion_rate(listen_rate: DataFrame) -> DataFrame:
+    """Per episode: completed calls, those heard to the end, and their share.
+
+    A call is heard to the end when ``listen_secs`` reaches the episode's
+    length; episodes with no known length are left out.  Finds episodes that
+    parents abandon part-way.
+    """
+    done = listen_rate.where(F.col("duration_secs").isNotNull() & (F.col("duration_secs") > 0))
+    out = (done.groupBy("content_id").agg(
+        F.count(F.when(F.col("listen_secs_corrected").isNotNull(), True)).alias("heard_calls"),
+        F.count(F.when(F.col("listen_secs_corrected") >= F.col("duration_secs"), True))
+        .alias("full_listens"),
+        F.max("duration_secs").alias("duration_secs")))
+    return out.withColumn("full_share", safe_ratio("full_listens", "heard_calls"))
+
+
+def retry_yield(campaign: DataFrame) -> DataFrame:
+    """How often the n-th send of a lesson to a user is the one completed.
+
+    Sends of one lesson slot to one user are numbered in deploy order
+    (current versions only, queued ones left out); for each send number,
+    ``sends`` counts them and ``completed`` those completed.  Shows whether
+    re-sending missed lessons pays off.
+    """
+    calls = latest_versions(campaign.select("id", "updated_on", "user_id", "programseq_id",
+                                            "deploy_datetime", "status"))
+    sent = calls.where((F.col("status") != "queued") & F.col("programseq_id").isNotNull()
+                       & F.col("deploy_datetime").isNotNull())
+    w = Window.partitionBy("user_id", "programseq_id").orderBy("deploy_datetime", "id")
+    numbered = sent.withColumn("send_number", F.row_number().over(w))
+    out = numbered.groupBy("send_number").agg(
+        F.count(F.lit(1)).alias("sends"),
+        F.count(F.when(F.col("status") == COMPLETED, True)).alias("completed"))
+    return out.withColumn("completion_rate", F.col("completed").cast("double") / F.col("sends"))
+
+
 def _slice_sql(keys: str, source: str = "listening_fact") -> str:
     return ENGAGEMENT_CTES + f"""
 SELECT {keys}, CAST(sum(listen_secs_capped) AS BIGINT) AS listen_secs_capped,
@@ -383,3 +437,39 @@ FROM (SELECT content_id, CAST(count(*) AS BIGINT) AS completed_calls
       FROM campaign WHERE status = 'completed' AND content_id IS NOT NULL GROUP BY content_id)
 ORDER BY place LIMIT 20
 """
+
+_CURRENT_CALLS = """
+current_calls AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_on DESC) AS rn
+                 FROM campaign) WHERE rn = 1
+)"""
+ANSWER_RATE_BY_HOUR_SQL = "WITH" + _CURRENT_CALLS + """
+SELECT program_id, CAST(hour(attempted_timestamp) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS calls,
+       CAST(count(*) FILTER (WHERE status = 'completed') AS BIGINT) AS completed,
+       CAST(count(*) FILTER (WHERE status = 'completed') AS DOUBLE) / count(*) AS answer_rate
+FROM current_calls WHERE status <> 'queued' AND attempted_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""
+EPISODE_COMPLETION_RATE_SQL = ENGAGEMENT_CTES + f"""
+SELECT content_id,
+       CAST(count(listen_secs_corrected) AS BIGINT) AS heard_calls,
+       CAST(count(*) FILTER (WHERE listen_secs_corrected >= duration_secs) AS BIGINT) AS full_listens,
+       max(duration_secs) AS duration_secs,
+       {ratio_sql("count(*) FILTER (WHERE listen_secs_corrected >= duration_secs)",
+                  "count(listen_secs_corrected)")} AS full_share
+FROM listen_rate WHERE duration_secs > 0
+GROUP BY content_id
+"""
+RETRY_YIELD_SQL = "WITH" + _CURRENT_CALLS + """,
+numbered AS (
+  SELECT status, row_number() OVER (PARTITION BY user_id, programseq_id
+                                    ORDER BY deploy_datetime, id) AS send_number
+  FROM current_calls
+  WHERE status <> 'queued' AND programseq_id IS NOT NULL AND deploy_datetime IS NOT NULL
+)
+SELECT CAST(send_number AS INTEGER) AS send_number, CAST(count(*) AS BIGINT) AS sends,
+       CAST(count(*) FILTER (WHERE status = 'completed') AS BIGINT) AS completed,
+       CAST(count(*) FILTER (WHERE status = 'completed') AS DOUBLE) / count(*) AS completion_rate
+FROM numbered GROUP BY 1
+"""

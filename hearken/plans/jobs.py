@@ -317,6 +317,18 @@ def top_episodes_by_completions(spark: SparkSession, source_dir: str) -> DataFra
     return rp.top_episodes_by_completions(_ctx(spark, source_dir).sources.campaign)
 
 
+def answer_rate_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.answer_rate_by_hour(_ctx(spark, source_dir).sources.campaign)
+
+
+def episode_completion_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.episode_completion_rate(_ctx(spark, source_dir).listen_rate())
+
+
+def retry_yield(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.retry_yield(_ctx(spark, source_dir).sources.campaign)
+
+
 # Approximate reports ---------------------------------------------------------
 
 def approx_tier_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,6 +66,9 @@ CASES = {
     "call_status_mix": (jobs.call_status_mix, rp.CALL_STATUS_MIX_SQL),
     "partner_enrolment_counts": (jobs.partner_enrolment_counts, rp.PARTNER_ENROLMENT_COUNTS_SQL),
     "signups_by_channel_month": (jobs.signups_by_channel_month, rp.SIGNUPS_BY_CHANNEL_MONTH_SQL),
+    "answer_rate_by_hour": (jobs.answer_rate_by_hour, rp.ANSWER_RATE_BY_HOUR_SQL),
+    "episode_completion_rate": (jobs.episode_completion_rate, rp.EPISODE_COMPLETION_RATE_SQL),
+    "retry_yield": (jobs.retry_yield, rp.RETRY_YIELD_SQL),
     "top_episodes_by_completions": (jobs.top_episodes_by_completions,
                                     rp.TOP_EPISODES_BY_COMPLETIONS_SQL),
 }
