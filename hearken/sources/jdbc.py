@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearken.session import ensure_checkpoint_dir
 from hearken.sources.catalog import SOURCE_SCHEMAS, declare
 
 
@@ -102,3 +103,36 @@ class JdbcSourceTables:
         if name in SOURCE_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
+
+
+class JdbcWarehouse:
+    """Warehouse tables kept in a database, with the interface of ``Warehouse``.
+
+    Every write replaces the whole table.  The rows are first materialised in
+    the checkpoint folder, so a plan that reads the table it replaces (which
+    a plain JDBC overwrite would empty) is safe.  String columns are created
+    with a width so that filters on them can run in the database.
+    """
+
+    def __init__(self, spark: SparkSession, store: JdbcStore, string_width: int = 256):
+        self.spark = spark
+        self.store = store
+        self.string_width = string_width
+
+    def read(self, name: str) -> DataFrame:
+        return self.store.read(self.spark, name)
+
+    def exists(self, name: str) -> bool:
+        try:
+            self.store.read(self.spark, name).schema
+            return True
+        except Exception:
+            return False
+
+    def overwrite(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
+        ensure_checkpoint_dir(self.spark)
+        rows = df.checkpoint(eager=True)
+        strings = {f.name: self.string_width for f in df.schema.fields
+                   if f.dataType.typeName() == "string"}
+        self.store.write(rows, name, string_columns=strings)
+        return self.read(name).select(*df.columns)

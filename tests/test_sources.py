@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearken.plans import refresh
 from hearken.plans.context import JobContext
 from hearken.sources.catalog import SchemaMismatch, SourceTables, read_source
-from hearken.sources.jdbc import JdbcStore
+from hearken.sources.jdbc import JdbcSourceTables, JdbcStore, JdbcWarehouse
 from hearken.sources.warehouse import Warehouse, WriteToInput
 from tests import fixtures
 
@@ -99,3 +99,32 @@ def test_jdbc_round_trip_with_partitioned_read(spark, tmp_path):
     assert completed.count() == calls.where(F.col("status") == "completed").count()
     store.write(calls.limit(5), "CALLS", string_columns={"status": 16})
     assert store.read(spark, "CALLS").count() == 5
+
+
+def test_refresh_into_a_database_warehouse(spark, tmp_path):
+    fixtures.write_sources(spark, str(tmp_path / "src"))
+    parquet = JobContext.open(spark, str(tmp_path / "src"), str(tmp_path / "wh"))
+    want = sorted(refresh.engagement_warehouse_refresh(parquet).collect())
+    store = JdbcStore(f"jdbc:derby:memory:wh{tmp_path.name};create=true",
+                      driver="org.apache.derby.jdbc.EmbeddedDriver")
+    db = JobContext(spark, parquet.sources, JdbcWarehouse(spark, store))
+    assert sorted(refresh.engagement_warehouse_refresh(db).collect()) == want
+    assert sorted(map(tuple, store.read(spark, "mainfact").collect())) == \
+        sorted(map(tuple, parquet.warehouse.read("mainfact").select(
+            *store.read(spark, "mainfact").columns).collect()))
+    # a rerun reads the lookups it replaces; materialising first keeps them whole
+    assert sorted(refresh.engagement_warehouse_refresh(db).collect()) == want
+    assert store.read(spark, "userpartner_lookup").count() == 3
+
+
+def test_sources_read_from_a_database(spark, tmp_path):
+    store = JdbcStore(f"jdbc:derby:memory:src{tmp_path.name};create=true",
+                      driver="org.apache.derby.jdbc.EmbeddedDriver")
+    for name, df in fixtures.sources(spark).items():
+        store.write(df, name)
+    db = JdbcSourceTables(spark, store, partitioning={"campaign": ("id", 1, 74, 3)})
+    assert db.campaign.rdd.getNumPartitions() == 3
+    assert dict(db.users.dtypes)["created_on"] == "timestamp_ntz"
+    parquet_src = fixtures.sources(spark)
+    assert sorted(map(tuple, db.campaign.collect())) == \
+        sorted(map(tuple, parquet_src["campaign"].collect()))
