@@ -35,10 +35,15 @@ _HOT, _SALT = "_hot_key", "_salt"
 
 def hot_keys(big: DataFrame, keys: list[str], hot_rows: int = HOT_KEY_ROWS,
              max_hot: int = MAX_HOT_KEYS) -> DataFrame:
-    """The (at most ``max_hot``) keys of ``big`` holding more than ``hot_rows`` rows."""
+    """The (at most ``max_hot``) keys of ``big`` holding more than ``hot_rows`` rows.
+
+    The order is total (ties broken by the keys), so every evaluation -- the
+    two sides of a join, or a recomputed stage -- selects the same keys.
+    """
     counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     return (counts.where(F.col("_rows") > hot_rows)
-            .orderBy(F.col("_rows").desc()).limit(max_hot).select(*keys))
+            .orderBy(F.col("_rows").desc(), *[F.col(k).asc_nulls_first() for k in keys])
+            .limit(max_hot).select(*keys))
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str],
