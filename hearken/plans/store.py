@@ -2,10 +2,12 @@
 
 ``PartitionedTable`` keeps a warehouse table partitioned by one column --
 a calendar month, or a hash bucket of a key.  A merge reads only the touched
-partitions (partition pruning), merges them with the batch, materialises the
-result in the checkpoint folder and replaces just those partitions (dynamic
-partition overwrite).  The list of touched partitions is bounded by the
-number of partitions, never by the data.
+partitions (partition pruning), merges them with the batch and replaces just
+those partitions (dynamic partition overwrite).  The new files are staged
+and swapped in at job commit, after every task has finished reading the old
+ones, so a failed or retried merge leaves the old partitions whole.  The
+list of touched partitions is bounded by the number of partitions, never by
+the data.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearken.session import ensure_checkpoint_dir
 from hearken.sources.warehouse import Warehouse
 
 BUCKET = "bucket"
@@ -73,8 +74,13 @@ class PartitionedTable:
 
     def replace(self, df: DataFrame) -> None:
         """Replace the partitions that ``df`` has rows for; others stay."""
-        self.warehouse.replace_partitions(df.select(*self.schema.names), self.name,
-                                          [self.partition_column])
+        df = df.select(*self.schema.names)
+        if self.cluster:
+            # one task per bucket writes one file per bucket
+            self.warehouse.replace_partitions(df, self.name, [self.partition_column],
+                                              clustered=df.repartition(self.partition_column))
+        else:
+            self.warehouse.replace_partitions(df, self.name, [self.partition_column])
 
     def merge(self, batch: DataFrame,
               merge: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
@@ -83,11 +89,7 @@ class PartitionedTable:
         if not values:
             return values
         old = self.read_parts(values)
-        ensure_checkpoint_dir(self.spark)
         merged = merge(old, batch).select(*self.schema.names)
-        if self.cluster:
-            merged = merged.repartition(len(values), self.partition_column)
-        merged = merged.checkpoint(eager=True)
         if self.exists():
             self.replace(merged)
         else:

@@ -155,6 +155,14 @@ class SourceTables:
         for name in SOURCE_SCHEMAS:
             self.table(name)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Name every source table as a temporary view, for ``spark.sql`` users."""
+        names = []
+        for name in SOURCE_SCHEMAS:
+            self.table(name).createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return names
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_SCHEMAS:
             return self.table(name)

@@ -97,19 +97,26 @@ class Warehouse:
         writer.parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
-    def replace_partitions(self, df: DataFrame, name: str,
-                           partition_by: Sequence[str]) -> DataFrame:
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str],
+                           clustered: DataFrame | None = None) -> DataFrame:
         """Replace only the partitions of ``name`` that ``df`` has rows for.
 
-        ``df`` may be derived from the table itself; callers materialise it
-        first (``checkpoint``) so the old files are no longer needed when the
-        new ones are committed.
+        ``df`` may read the partitions it replaces: dynamic partition
+        overwrite stages the new files and swaps them in at job commit, once
+        every task has finished reading.  ``clustered`` is ``df`` already
+        arranged for writing, when the caller has a better arrangement.
         """
-        (self.clustered(df, partition_by).write.mode("overwrite")
+        rows = clustered if clustered is not None else self.clustered(df, partition_by)
+        (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
+    def register_views(self, names: Sequence[str]) -> None:
+        """Name stored tables as temporary views, for ``spark.sql`` users."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         df.write.mode("append").parquet(self.path(name))
         return self.read(name)

@@ -128,3 +128,14 @@ def test_sources_read_from_a_database(spark, tmp_path):
     parquet_src = fixtures.sources(spark)
     assert sorted(map(tuple, db.campaign.collect())) == \
         sorted(map(tuple, parquet_src["campaign"].collect()))
+
+
+def test_views_for_sql_users(spark, small_dir, tmp_path):
+    ctx = JobContext.open(spark, small_dir, str(tmp_path / "wh"))
+    ctx.sources.register_views(prefix="src_")
+    n = spark.sql("SELECT count(*) FROM src_campaign WHERE status = 'completed'").first()[0]
+    assert n == ctx.sources.campaign.where(F.col("status") == "completed").count()
+    refresh.lookup_tables_refresh(ctx)
+    ctx.warehouse.register_views(["userpartner_lookup"])
+    assert spark.sql("SELECT count(*) FROM userpartner_lookup").first()[0] == \
+        ctx.lookups.user_channels.count()
