@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,16 +77,24 @@ def _ntz(t: dt.datetime):
     return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
-def replay(rows: DataFrame, time_column: str, months: int = 6) -> Iterator[DataFrame]:
-    """Yields the rows in batches of ``months`` calendar months of ``time_column``.
+@dataclass
+class Batch:
+    rows: DataFrame
+    end: dt.datetime
+    closed: bool  # no later row can fall in this batch's window
+
+
+def batches(rows: DataFrame, time_column: str, months: int = 6) -> Iterator[Batch]:
+    """The rows in windows of ``months`` calendar months of ``time_column``, in order.
 
-    Rows with a NULL time come in the first batch.  Only the range of the
-    column is brought to the driver.
+    Rows with a NULL time come with the first window.  A window is closed
+    when rows later than its end have been seen; the last one stays open.
+    Only the range of the column is brought to the driver.
     """
     lo, hi = rows.agg(F.min(time_column), F.max(time_column)).first()
     t = F.col(time_column)
     if lo is None:
-        yield rows
+        yield Batch(rows, dt.datetime.max, False)
         return
     start = dt.datetime(lo.year, lo.month, 1)
     first = True
@@ -93,25 +102,82 @@ def replay(rows: DataFrame, time_column: str, months: int = 6) -> Iterator[DataF
         m = start.year * 12 + start.month - 1 + months
         end = dt.datetime(m // 12, m % 12 + 1, 1)
         cond = (t >= _ntz(start)) & (t < _ntz(end))
-        yield rows.where(cond | t.isNull()) if first else rows.where(cond)
+        yield Batch(rows.where(cond | t.isNull()) if first else rows.where(cond), end, end <= hi)
         first, start = False, end
 
 
+def replay(rows: DataFrame, time_column: str, months: int = 6) -> Iterator[DataFrame]:
+    """Just the rows of ``batches``."""
+    for batch in batches(rows, time_column, months):
+        yield batch.rows
+
+
+class MergeProgress:
+    """The closed windows already merged into a table, and from which source.
+
+    Kept as a small table beside the merged one; a run skips recorded windows
+    and so resumes after the last merged batch.  A different source starts
+    the table afresh.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: str):
+        self.warehouse = warehouse
+        self.name = f"{table}_merged_batches"
+
+    def _rows(self) -> list:
+        if not self.warehouse.exists(self.name):
+            return []
+        return self.warehouse.read(self.name).collect()
+
+    def merged(self, source: str) -> set | None:
+        """Window ends merged from ``source``; None when the table holds another source."""
+        rows = self._rows()
+        if any(r["source"] != source for r in rows):
+            return None
+        return {r["batch_end"] for r in rows}
+
+    def record(self, source: str, end: dt.datetime) -> None:
+        row = self.warehouse.spark.createDataFrame(
+            [(source, end.strftime("%Y-%m-%d %H:%M:%S"))], "source string, batch_end string")
+        self.warehouse.append(row.select(
+            "source", F.col("batch_end").cast("timestamp_ntz").alias("batch_end")), self.name)
+
+    def reset(self) -> None:
+        if self.warehouse.exists(self.name):
+            self.warehouse.overwrite(self._empty(), self.name)
+
+    def _empty(self) -> DataFrame:
+        return self.warehouse.spark.createDataFrame([], "source string, batch_end timestamp_ntz")
+
+
+def _merge_batches(store, progress: MergeProgress, source: str, rows: DataFrame,
+                   time_column: str, months: int) -> None:
+    done = progress.merged(source)
+    if done is None or (store.table.exists() and not store.table.has_layout()):
+        store.table.overwrite(store.table.spark.createDataFrame([], store.table.schema))
+        progress.reset()
+        done = set()
+    for batch in batches(rows, time_column, months):
+        if batch.closed and batch.end in done:
+            continue
+        store.merge(batch.rows)
+        if batch.closed:
+            progress.record(source, batch.end)
+
+
 def call_fact_upsert(ctx: JobContext, months: int = 6) -> DataFrame:
-    """Backfills the current-call table from the call log, in updated_on order."""
+    """Brings the current-call table up to date from the call log, in updated_on
+    batches, resuming after the last merged batch."""
     store = CurrentCalls(ctx.warehouse)
-    if store.table.exists():
-        store.table.overwrite(store.table.read().limit(0))
-    for batch in replay(ctx.sources.campaign, "updated_on", months):
-        store.merge(batch)
+    _merge_batches(store, MergeProgress(ctx.warehouse, store.table.name),
+                   ctx.sources.path("campaign"), ctx.sources.campaign, "updated_on", months)
     return store.read()
 
 
 def program_starts_merge(ctx: JobContext, months: int = 6) -> DataFrame:
-    """Backfills program_experience from enrolment rows, in recording order."""
+    """Brings program_experience up to date from enrolment rows, in recording
+    order, resuming after the last merged batch."""
     store = ProgramStarts(ctx.warehouse)
-    if store.table.exists():
-        store.table.overwrite(store.table.read().limit(0))
-    for batch in replay(ctx.sources.experience, "created_on", months):
-        store.merge(batch)
+    _merge_batches(store, MergeProgress(ctx.warehouse, store.table.name),
+                   ctx.sources.path("experience"), ctx.sources.experience, "created_on", months)
     return store.read()

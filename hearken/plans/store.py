@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +50,15 @@ class PartitionedTable:
     def exists(self) -> bool:
         return self.warehouse.exists(self.name)
 
+    def has_layout(self) -> bool:
+        """False when the stored files are not partitioned by the partition column
+        (for instance after a full rebuild wrote the same table flat)."""
+        try:
+            stored = self.spark.read.parquet(self.warehouse.path(self.name))
+        except AnalysisException:
+            return True  # no data files yet
+        return self.partition_column in stored.columns
+
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)

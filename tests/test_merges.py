@@ -77,3 +77,28 @@ def test_incremental_store_equals_full_rebuild(spark, small_dir, calls, tmp_path
     full = lg.engagement_tiers(lg.monthly_listening(ctx.listening_fact()))
     assert rows(store.tiers.read()) == rows(full)
     assert rows(ctx.warehouse.read(store.chart_name)) == rows(lg.tier_counts(full))
+
+
+def test_backfill_resumes_and_survives_a_flat_rebuild(spark, small_dir, tmp_path):
+    from hearken.plans import merges
+    from hearken.plans.context import PROGRAM_STARTS
+
+    ctx = JobContext.open(spark, small_dir, str(tmp_path / "wh"))
+    want = rows(dims.program_starts(ctx.sources.experience))
+    assert rows(merges.program_starts_merge(ctx, months=3)) == want
+    progress = merges.MergeProgress(ctx.warehouse, PROGRAM_STARTS)
+    recorded = progress.merged(ctx.sources.path("experience"))
+    assert recorded
+    assert rows(merges.program_starts_merge(ctx, months=3)) == want  # resumes: nothing new
+    assert progress.merged(ctx.sources.path("experience")) == recorded
+    ctx.write(ctx.lookups.program_starts, PROGRAM_STARTS)  # a full rebuild writes it flat
+    assert rows(merges.program_starts_merge(ctx, months=3)) == want
+
+
+def test_call_backfill_is_repeatable(spark, small_dir, calls, tmp_path):
+    from hearken.plans import merges
+
+    ctx = JobContext.open(spark, small_dir, str(tmp_path / "wh"))
+    first = rows(merges.call_fact_upsert(ctx, months=8))
+    assert first == rows(latest_versions(calls))
+    assert rows(merges.call_fact_upsert(ctx, months=8)) == first
