@@ -1,7 +1,7 @@
-"""Pieces of DuckDB SQL used by the reference queries beside each operator.
+"""Pieces of the DuckDB statements that restate each operator in plain SQL.
 
-The reference queries restate each table's definition in plain SQL over the
-source tables, without the pre-aggregation and join order the Spark
+The statements give each table's definition in plain SQL over the source
+tables, without the pre-aggregation and join order the Spark
 operators use, so tests can compare the two.
 """
 

@@ -70,7 +70,12 @@ def _overwrite(sink: Warehouse, name: str):
 
 def _merge_into(table: PartitionedTable, merge):
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, merge)
+        # the batch is read twice (touched partitions, then the merge)
+        batch.persist()
+        try:
+            table.merge(batch, merge)
+        finally:
+            batch.unpersist()
     return write
 
 

@@ -1,4 +1,4 @@
-"""Every job against its reference SQL in DuckDB, on the small and the odd tables."""
+"""Every job against its DuckDB statement, on the small and the odd tables."""
 
 import math
 import os
@@ -105,7 +105,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, con, name):
+def test_job_matches_duckdb_sql(spark, folder, con, name):
     job, sql = CASES[name]
     df = job(spark, folder)
     got = df.collect()
