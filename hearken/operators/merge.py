@@ -9,10 +9,13 @@ split of the input into batches ends at the same table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearken.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
+
 CALL_COLUMNS = ("id", "experience_id", "user_id", "program_id", "programseq_id", "content_id",
                 "deploy_datetime", "attempted_timestamp", "call_start_time", "call_end_time",
                 "status", "listen_secs", "updated_on")
@@ -58,3 +61,22 @@ def replace_by_key(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     """
     kept = stored.join(updates.select(*keys), list(keys), "left_anti")
     return kept.unionByName(updates.select(*stored.columns))
+
+
+def split_by_batch_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
+                        max_rows: int = BROADCAST_ROW_LIMIT
+                        ) -> tuple[DataFrame, DataFrame] | None:
+    """Split ``stored`` into rows whose key the batch lacks and rows whose key it has.
+
+    Only when the batch's distinct keys fit a broadcast (else None): then the
+    split is two broadcast-filtered scans, and stored rows are never shuffled.
+    A merge that treats keys independently need only see the second part.
+    Keys match NULL to NULL.
+    """
+    hits = batch.select(*[F.col(k).alias(f"_hit_{k}") for k in keys]).distinct()
+    if not fits_broadcast(hits, max_rows):
+        return None
+    hits = F.broadcast(hits)
+    cond = reduce(lambda a, b: a & b,
+                  [stored[k].eqNullSafe(hits[f"_hit_{k}"]) for k in keys])
+    return stored.join(hits, cond, "left_anti"), stored.join(hits, cond, "left_semi")

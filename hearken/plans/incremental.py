@@ -91,7 +91,7 @@ class MonthlyEngagementStore:
         """Fold new or changed call rows in; returns the months replaced."""
         ensure_checkpoint_dir(self.ctx.spark)
         new = self.fact_rows(calls).checkpoint(eager=True)
-        months = self.fact.merge(new, merge_fact)
+        months = self.fact.merge(new, merge_fact, keys=FACT_KEY)
         if months:
             for table, rows in ((self.monthly, lambda: lg.monthly_listening(
                                     self.fact.read_parts(months))),

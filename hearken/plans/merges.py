@@ -43,7 +43,7 @@ class CurrentCalls:
 
     def merge(self, batch: DataFrame) -> None:
         rows = with_bucket(batch.select(*CALL_COLUMNS), ["id"], self.buckets)
-        self.table.merge(rows, merge_latest)
+        self.table.merge(rows, merge_latest, keys=["id"])
 
     def read(self) -> DataFrame:
         return self.table.read().select(*CALL_COLUMNS)
@@ -67,7 +67,8 @@ class ProgramStarts:
         rows = with_bucket(experience_rows.select(*self.KEYS, "start_date"), list(self.KEYS),
                            self.buckets)
         self.table.merge(rows, lambda old, new: merge_earliest(
-            old, new, [*self.KEYS, BUCKET], "prog_start", source="start_date"))
+            old, new, [*self.KEYS, BUCKET], "prog_start", source="start_date"),
+            keys=list(self.KEYS))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.KEYS, "prog_start")

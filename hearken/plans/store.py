@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearken.operators.merge import split_by_batch_keys
 from hearken.sources.warehouse import Warehouse
 
 BUCKET = "bucket"
@@ -93,15 +94,30 @@ class PartitionedTable:
             self.warehouse.replace_partitions(df, self.name, [self.partition_column])
 
     def merge(self, batch: DataFrame,
-              merge: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
-        """Merge ``batch`` into the touched partitions; returns their values."""
+              merge: Callable[[DataFrame, DataFrame], DataFrame],
+              keys: Sequence[str] | None = None) -> list:
+        """Merge ``batch`` into the touched partitions; returns their values.
+
+        With ``keys`` (the merge's key), stored rows whose key the batch does
+        not carry are copied through without being shuffled.
+        """
         values = self.touched(batch)
         if not values:
             return values
         old = self.read_parts(values)
-        merged = merge(old, batch).select(*self.schema.names)
-        if self.exists():
-            self.replace(merged)
-        else:
-            self.overwrite(merged)
+        parts = split_by_batch_keys(old, batch, keys) if keys and self.exists() else None
+        if parts is None:
+            merged = merge(old, batch).select(*self.schema.names)
+            if self.exists():
+                self.replace(merged)
+            else:
+                self.overwrite(merged)
+            return values
+        untouched, touched = parts
+        # only the (small) merged rows move; one task per partition value
+        merged = (merge(touched, batch).select(*self.schema.names)
+                  .repartition(self.partition_column))
+        rows = untouched.select(*self.schema.names).unionByName(merged)
+        self.warehouse.replace_partitions(rows, self.name, [self.partition_column],
+                                          clustered=rows)
         return values

@@ -68,12 +68,12 @@ def _overwrite(sink: Warehouse, name: str):
     return write
 
 
-def _merge_into(table: PartitionedTable, merge):
+def _merge_into(table: PartitionedTable, merge, keys=None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # the batch is read twice (touched partitions, then the merge)
+        # the batch is read more than once (touched partitions, keys, the merge)
         batch.persist()
         try:
-            table.merge(batch, merge)
+            table.merge(batch, merge, keys)
         finally:
             batch.unpersist()
     return write
@@ -167,7 +167,7 @@ def upsert_calls(run: StreamRun, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keeps the latest version of every call, merging each micro-batch by id."""
     table = current_call_table(run.sink, buckets)
     batches = with_bucket(run.stream(), ["id"], buckets)
-    run.start(batches.writeStream.foreachBatch(_merge_into(table, merge_latest)))
+    run.start(batches.writeStream.foreachBatch(_merge_into(table, merge_latest, ["id"])))
     return table.read().select(*CALL_COLUMNS)
 
 
@@ -189,7 +189,8 @@ def completed_per_user(run: StreamRun, buckets: int = DEFAULT_BUCKETS) -> DataFr
               .agg(F.count("id").alias("completed_calls")))
     updates = with_bucket(counts, ["user_id"], buckets)
     run.start(updates.writeStream.outputMode("update").foreachBatch(
-        _merge_into(table, lambda old, new: replace_by_key(old, new, ["user_id"]))))
+        _merge_into(table, lambda old, new: replace_by_key(old, new, ["user_id"]),
+                    ["user_id"])))
     return table.read().select("user_id", "completed_calls")
 
 
@@ -212,7 +213,8 @@ def active_listeners(run: StreamRun) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("n")))
     run.start(pairs.writeStream.outputMode("update").foreachBatch(
         _merge_into(table, lambda old, new: replace_by_key(old, new,
-                                                           [MONTH_PARTITION, "user_id"]))))
+                                                           [MONTH_PARTITION, "user_id"]),
+                    [MONTH_PARTITION, "user_id"])))
     return (table.read().groupBy(MONTH_PARTITION)
             .agg(F.count(F.lit(1)).alias("active_users"),
                  F.sum("n").cast("bigint").alias("completed_calls")))
