@@ -80,15 +80,20 @@ class MonthlyEngagementStore:
         """Fact rows contributed by some call rows alone."""
         return lg.listening_fact(self.ctx.listen_rate(calls), self.enrolled)
 
-    def load(self, calls: DataFrame) -> None:
+    def load(self, calls: DataFrame, chart: bool = True) -> None:
         """Replace every table with a build over ``calls``."""
         fact = self.fact.overwrite(self.fact_rows(calls))
         monthly = self.monthly.overwrite(lg.monthly_listening(fact))
         self.tiers.overwrite(lg.engagement_tiers(monthly))
-        self.refresh_chart()
+        if chart:
+            self.refresh_chart()
+
+    def apply(self, calls: DataFrame, chart: bool = True) -> list:
+        """Fold new or changed call rows in; returns the months replaced.
 
-    def apply(self, calls: DataFrame) -> list:
-        """Fold new or changed call rows in; returns the months replaced."""
+        ``chart=False`` leaves the chart table for a later ``refresh_chart``,
+        when several batches are folded in one run.
+        """
         ensure_checkpoint_dir(self.ctx.spark)
         new = self.fact_rows(calls).checkpoint(eager=True)
         months = self.fact.merge(new, merge_fact, keys=FACT_KEY)
@@ -102,7 +107,8 @@ class MonthlyEngagementStore:
                     table.replace(df)
                 else:
                     table.overwrite(df)
-            self.refresh_chart()
+            if chart:
+                self.refresh_chart()
         return months
 
     def refresh_chart(self) -> DataFrame:
@@ -135,10 +141,11 @@ def incremental_month_refresh(ctx: JobContext, replay_months: int = 3) -> DataFr
         return store.tiers.read()
     bounds = [_month_start(last, back) for back in range(replay_months - 1, -1, -1)]
     upd = F.col("updated_on")
-    store.load(calls.where(upd.isNull() | (upd < _ntz(bounds[0]))))
+    store.load(calls.where(upd.isNull() | (upd < _ntz(bounds[0]))), chart=False)
     for i, lo in enumerate(bounds):
         cond = upd >= _ntz(lo)
         if i + 1 < len(bounds):
             cond = cond & (upd < _ntz(bounds[i + 1]))
-        store.apply(calls.where(cond))
+        store.apply(calls.where(cond), chart=False)
+    store.refresh_chart()
     return store.tiers.read()
