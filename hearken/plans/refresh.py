@@ -14,7 +14,7 @@ from hearken.operators import lessons as ls
 from hearken.operators import listening as lg
 from hearken.plans import context as names
 from hearken.plans.context import MONTH_PARTITION, JobContext, Lookups
-from hearken.sources.catalog import SOURCE_TABLES, read_source
+from hearken.sources.catalog import SOURCE_TABLES
 
 
 def engagement_tables(ctx: JobContext, lookups: Lookups) -> dict[str, DataFrame]:
@@ -74,7 +74,7 @@ def source_snapshot_ingest(ctx: JobContext) -> DataFrame:
     Every schema is checked before anything is written, so a missing or
     mistyped column fails the job with no snapshot touched.
     """
-    tables = {n: read_source(ctx.spark, ctx.sources.root, n, strict=True) for n in SOURCE_TABLES}
+    tables = {n: ctx.sources.declared(n) for n in SOURCE_TABLES}
     counts = []
     for name, df in tables.items():
         written = ctx.write(df, SNAPSHOT_PREFIX + name)

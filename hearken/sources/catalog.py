@@ -147,6 +147,10 @@ class SourceTables:
             self._cache[name] = read_source(self.spark, self.root, name, strict=self.strict)
         return self._cache[name]
 
+    def declared(self, name: str) -> DataFrame:
+        """The table with every declared column required, not just the used ones."""
+        return read_source(self.spark, self.root, name, strict=True)
+
     def path(self, name: str) -> str:
         return _source_path(self.root, name)
 

@@ -95,6 +95,13 @@ class JdbcSourceTables:
             self._cache[name] = declare(raw, name, self.strict)
         return self._cache[name]
 
+    def declared(self, name: str) -> DataFrame:
+        """The table with every declared column required, not just the used ones."""
+        part = self.partitioning.get(name)
+        raw = (self.store.read(self.spark, name, *part) if part
+               else self.store.read(self.spark, name))
+        return declare(raw, name, strict=True)
+
     def validate(self) -> None:
         for name in SOURCE_SCHEMAS:
             self.table(name)

@@ -128,6 +128,9 @@ def test_sources_read_from_a_database(spark, tmp_path):
     parquet_src = fixtures.sources(spark)
     assert sorted(map(tuple, db.campaign.collect())) == \
         sorted(map(tuple, parquet_src["campaign"].collect()))
+    ctx = JobContext(spark, db, Warehouse(spark, str(tmp_path / "wh")))
+    report = {r[0]: r[1:] for r in refresh.source_snapshot_ingest(ctx).collect()}
+    assert report["campaign"] == (74, 74) and len(report) == 7
 
 
 def test_views_for_sql_users(spark, small_dir, tmp_path):
