@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearken.functions.calendar import elapsed_months, month_index
-from hearken.functions.tiers import safe_ratio
+from hearken.functions.tiers import capped_seconds, safe_ratio
 from hearken.operators.lessons import COMPLETED
 from hearken.operators.merge import latest_versions
 from hearken.operators.sqlparts import ENGAGEMENT_CTES, LESSON_CTES, e_sql, m_sql, ratio_sql
@@ -274,6 +274,30 @@ def retry_yield(campaign: DataFrame) -> DataFrame:
     return out.withColumn("completion_rate", F.col("completed").cast("double") / F.col("sends"))
 
 
+def listening_by_weekday(listen_rate: DataFrame) -> DataFrame:
+    """Share of sent seconds heard by program, weekday and hour of the scheduled call.
+
+    Call-level: each completed or missed call counts with its capped listen
+    and its episode length (``dayofweek``: 1 is Sunday).  Calls without a
+    scheduled time are left out.
+    """
+    calls = listen_rate.where(F.col("deploy_datetime").isNotNull())
+    out = (calls.groupBy("program_id", F.dayofweek("deploy_datetime").alias("weekday"),
+                         F.hour("deploy_datetime").alias("hour"))
+           .agg(F.count(F.lit(1)).alias("calls"),
+                F.sum(capped_seconds("listen_secs_corrected", "duration_secs")).cast("bigint")
+                .alias("listen_secs_capped"),
+                F.sum("duration_secs").cast("bigint").alias("duration_secs")))
+    return out.withColumn("consume_frac", safe_ratio("listen_secs_capped", "duration_secs"))
+
+
+def partner_tier_mix(tiers: DataFrame, users: DataFrame) -> DataFrame:
+    """Distinct users per partner organisation, calendar month and engagement tier."""
+    partners = users.select(F.col("id").alias("user_id"), "partner_id")
+    return (tiers.join(partners, "user_id").groupBy("partner_id", "deploymonth_abs", "hml")
+            .agg(F.count_distinct("user_id").alias("user_count")))
+
+
 def _slice_sql(keys: str, source: str = "listening_fact") -> str:
     return ENGAGEMENT_CTES + f"""
 SELECT {keys}, CAST(sum(listen_secs_capped) AS BIGINT) AS listen_secs_capped,
@@ -473,3 +497,20 @@ SELECT CAST(send_number AS INTEGER) AS send_number, CAST(count(*) AS BIGINT) AS
        CAST(count(*) FILTER (WHERE status = 'completed') AS DOUBLE) / count(*) AS completion_rate
 FROM numbered GROUP BY 1
 """
+LISTENING_BY_WEEKDAY_SQL = ENGAGEMENT_CTES + f"""
+SELECT program_id, CAST(dayofweek(deploy_datetime) + 1 AS INTEGER) AS weekday,
+       CAST(hour(deploy_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS calls,
+       CAST(sum(CASE WHEN listen_secs_corrected > duration_secs THEN duration_secs
+                     ELSE listen_secs_corrected END) AS BIGINT) AS listen_secs_capped,
+       CAST(sum(duration_secs) AS BIGINT) AS duration_secs,
+       {ratio_sql("sum(CASE WHEN listen_secs_corrected > duration_secs THEN duration_secs "
+                  "ELSE listen_secs_corrected END)", "sum(duration_secs)")} AS consume_frac
+FROM listen_rate WHERE deploy_datetime IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+PARTNER_TIER_MIX_SQL = ENGAGEMENT_CTES + """
+SELECT u.partner_id, t.deploymonth_abs, t.hml,
+       CAST(count(DISTINCT t.user_id) AS BIGINT) AS user_count
+FROM engagement_tiers t JOIN users u ON u.id = t.user_id
+GROUP BY 1, 2, 3
+"""

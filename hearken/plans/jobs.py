@@ -329,6 +329,15 @@ def retry_yield(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.retry_yield(_ctx(spark, source_dir).sources.campaign)
 
 
+def listening_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.listening_by_weekday(_ctx(spark, source_dir).listen_rate())
+
+
+def partner_tier_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    ctx = _ctx(spark, source_dir)
+    return rp.partner_tier_mix(_tiers(ctx), ctx.sources.users)
+
+
 # Approximate reports ---------------------------------------------------------
 
 def approx_tier_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -69,6 +69,8 @@ CASES = {
     "answer_rate_by_hour": (jobs.answer_rate_by_hour, rp.ANSWER_RATE_BY_HOUR_SQL),
     "episode_completion_rate": (jobs.episode_completion_rate, rp.EPISODE_COMPLETION_RATE_SQL),
     "retry_yield": (jobs.retry_yield, rp.RETRY_YIELD_SQL),
+    "listening_by_weekday": (jobs.listening_by_weekday, rp.LISTENING_BY_WEEKDAY_SQL),
+    "partner_tier_mix": (jobs.partner_tier_mix, rp.PARTNER_TIER_MIX_SQL),
     "top_episodes_by_completions": (jobs.top_episodes_by_completions,
                                     rp.TOP_EPISODES_BY_COMPLETIONS_SQL),
 }
