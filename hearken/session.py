@@ -8,9 +8,6 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
-import hashlib
-import posixpath
-
 from pyspark.sql import SparkSession
 
 from hearken.sources.warehouse import Warehouse
@@ -62,8 +59,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     sc.setCheckpointDir(checkpoint_root(spark))
     return sc.getCheckpointDir()
 
-
-def stream_checkpoint(spark: SparkSession, job: str, *identity: str) -> str:
-    """Stable checkpoint folder of a streaming job over a given source."""
-    key = hashlib.sha1("\x00".join(identity).encode()).hexdigest()[:16]
-    return posixpath.join(checkpoint_root(spark), "streams", job, key)

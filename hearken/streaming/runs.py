@@ -1,9 +1,12 @@
 """Streaming jobs over a folder of source tables, as run by a scheduler.
 
-The call log of the folder is the stream's source.  The checkpoint and the
-output tables are placed by the source's identity, so running a job again
-over the same source resumes where it stopped (and, once everything is
-consumed, returns the same final table without reprocessing anything).
+The call log of the folder is the stream's source.  The output tables are
+placed in the warehouse by the source's identity, and the query's checkpoint
+(progress and state) lives inside the same folder: a checkpoint describes
+what its outputs already hold, so the two are created, kept and removed
+together.  Running a job again over the same source resumes where it
+stopped (and, once everything is consumed, returns the same final table
+without reprocessing anything).
 """
 
 from __future__ import annotations
@@ -13,21 +16,22 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from hearken.plans.context import JobContext
-from hearken.session import checkpoint_root
 from hearken.sources.warehouse import Warehouse
 from hearken.streaming import jobs as sj
+from hearken.streaming.source import source_identity
 
 # Bumped whenever a job's stored layout changes, so old checkpoints are not reused.
-LAYOUT = "1"
+LAYOUT = "2"
 
 
 def stream_run(spark: SparkSession, source_dir: str, job: str,
                max_files_per_trigger: int | None = None) -> tuple[JobContext, sj.StreamRun]:
     ctx = JobContext.open(spark, source_dir)
     source = ctx.sources.path("campaign")
-    key = hashlib.sha1(f"{source}\x00{LAYOUT}".encode()).hexdigest()[:16]
-    checkpoint = f"{checkpoint_root(spark)}/streams/{job}/{key}"
+    identity = source_identity(spark, source)
+    key = hashlib.sha1(f"{identity}\x00{LAYOUT}".encode()).hexdigest()[:16]
     sink = Warehouse(spark, ctx.warehouse.path(f"streams/{job}/{key}"))
+    checkpoint = sink.path("_checkpoint")
     return ctx, sj.StreamRun(spark, source, checkpoint, sink, max_files_per_trigger)
 
 

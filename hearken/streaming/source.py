@@ -15,6 +15,22 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
 
 
+def source_identity(spark: SparkSession, path: str) -> str:
+    """Names a stream source: its path, plus modification time and size for a file.
+
+    A landing folder is identified by its path, since new data arrives as new
+    files.  A single file replaced in place is new data under an old name,
+    which a file stream would skip; its time and size tell the two apart.
+    """
+    path = path.rstrip("/")
+    if not _is_file(spark, path):
+        return path
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath)
+    return f"{path}@{status.getModificationTime()}:{status.getLen()}"
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts.
 

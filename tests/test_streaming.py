@@ -132,3 +132,21 @@ def test_daily_volume_drops_only_late_rows(spark, landing, calls, tmp_path):
               .groupBy(F.to_date("deploy_datetime").alias("day")).count().collect()}
     got = {r["day"]: r["n_calls"] for r in out.collect()}
     assert got and all(0 < n <= counts[day] for day, n in got.items())
+
+
+def test_scheduled_runs_keep_checkpoint_with_their_tables(spark, small_dir, calls, tmp_path):
+    from hearken.sources.warehouse import WAREHOUSE_CONF
+    from hearken.streaming import runs
+
+    before = spark.conf.get(WAREHOUSE_CONF, None)
+    try:
+        for name in ("first", "second"):
+            spark.conf.set(WAREHOUSE_CONF, str(tmp_path / name))
+            assert runs.streaming_call_count(spark, small_dir).first()["n_calls"] == calls.count()
+            # a rerun resumes from the checkpoint: nothing is counted twice
+            assert runs.streaming_call_count(spark, small_dir).first()["n_calls"] == calls.count()
+    finally:
+        if before is None:
+            spark.conf.unset(WAREHOUSE_CONF)
+        else:
+            spark.conf.set(WAREHOUSE_CONF, before)
