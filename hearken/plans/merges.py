@@ -154,7 +154,7 @@ class MergeProgress:
 def _merge_batches(store, progress: MergeProgress, source: str, rows: DataFrame,
                    time_column: str, months: int) -> None:
     done = progress.merged(source)
-    if done is None or (store.table.exists() and not store.table.has_layout()):
+    if done is None or not store.table.exists() or not store.table.has_layout():
         store.table.overwrite(store.table.spark.createDataFrame([], store.table.schema))
         progress.reset()
         done = set()

@@ -102,3 +102,15 @@ def test_call_backfill_is_repeatable(spark, small_dir, calls, tmp_path):
     first = rows(merges.call_fact_upsert(ctx, months=8))
     assert first == rows(latest_versions(calls))
     assert rows(merges.call_fact_upsert(ctx, months=8)) == first
+
+
+def test_backfill_restarts_when_its_table_is_gone(spark, small_dir, calls, tmp_path):
+    from hearken.plans import merges
+    from hearken.plans.context import CURRENT_CALLS
+
+    ctx = JobContext.open(spark, small_dir, str(tmp_path / "wh"))
+    want = rows(latest_versions(calls))
+    assert rows(merges.call_fact_upsert(ctx, months=12)) == want
+    import shutil
+    shutil.rmtree(ctx.warehouse.path(CURRENT_CALLS))  # the test's own scratch table
+    assert rows(merges.call_fact_upsert(ctx, months=12)) == want
