@@ -29,9 +29,10 @@ from pyspark.sql import types as T
 
 from hearken.functions.calendar import month_index
 from hearken.operators.lessons import COMPLETED
-from hearken.operators.merge import CALL_COLUMNS, merge_latest, replace_by_key
+from hearken.operators.merge import replace_by_key
 from hearken.plans.context import MONTH_PARTITION, JobContext
 from hearken.plans.incremental import MonthlyEngagementStore
+from hearken.plans.merges import CurrentCalls
 from hearken.plans.store import BUCKET, PartitionedTable, with_bucket
 from hearken.sources.catalog import SOURCE_SCHEMAS
 from hearken.sources.warehouse import Warehouse
@@ -152,23 +153,19 @@ def status_counts(run: StreamRun) -> DataFrame:
 
 # Keyed merge ---------------------------------------------------------------------
 
-CURRENT_CALLS = "campaign_current"
-
-
-def current_call_table(sink: Warehouse, buckets: int = DEFAULT_BUCKETS) -> PartitionedTable:
-    schema = T.StructType(SOURCE_SCHEMAS["campaign"].fields
-                          + [T.StructField(BUCKET, T.IntegerType(), True)])
-    table = PartitionedTable(sink, CURRENT_CALLS, schema, BUCKET)
-    table.buckets = buckets
-    return table
-
-
 def upsert_calls(run: StreamRun, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keeps the latest version of every call, merging each micro-batch by id."""
-    table = current_call_table(run.sink, buckets)
-    batches = with_bucket(run.stream(), ["id"], buckets)
-    run.start(batches.writeStream.foreachBatch(_merge_into(table, merge_latest, ["id"])))
-    return table.read().select(*CALL_COLUMNS)
+    store = CurrentCalls(run.sink, buckets=buckets)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            store.merge(batch)
+        finally:
+            batch.unpersist()
+
+    run.start(run.stream().writeStream.foreachBatch(write))
+    return store.read()
 
 
 COMPLETED_PER_USER = "completed_calls_per_user"
