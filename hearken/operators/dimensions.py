@@ -29,6 +29,17 @@ ENROLMENT_COLUMNS = ("user_id", "program_id", "prog_start", "created_on", "chann
                      "maxseq")
 
 
+def _user_channel_rows(users: DataFrame, partner: DataFrame, channel: DataFrame,
+                       *extra: str) -> DataFrame:
+    partners = bounded_broadcast(
+        partner.select(F.col("id").alias("partner_id"), "channel_id")
+        .where(F.col("channel_id").isNotNull()))
+    channels = bounded_broadcast(channel.select(F.col("id").alias("channel_id"), "name"))
+    return (users.select("id", "partner_id", *extra).where(F.col("partner_id").isNotNull())
+            .join(partners, "partner_id")
+            .join(channels, "channel_id"))
+
+
 def user_channels(users: DataFrame, partner: DataFrame, channel: DataFrame) -> DataFrame:
     """Users with a known partner whose channel is known: (id, channel_id, name).
 
@@ -36,14 +47,17 @@ def user_channels(users: DataFrame, partner: DataFrame, channel: DataFrame) -> D
     unknown channel, drop out.  Channel names are kept exactly as stored.
     Both lookups are broadcast, so the users table is never shuffled.
     """
-    partners = bounded_broadcast(
-        partner.select(F.col("id").alias("partner_id"), "channel_id")
-        .where(F.col("channel_id").isNotNull()))
-    channels = bounded_broadcast(channel.select(F.col("id").alias("channel_id"), "name"))
-    return (users.select("id", "partner_id").where(F.col("partner_id").isNotNull())
-            .join(partners, "partner_id")
-            .join(channels, "channel_id")
-            .select("id", "channel_id", "name"))
+    return _user_channel_rows(users, partner, channel).select("id", "channel_id", "name")
+
+
+def user_profiles(users: DataFrame, partner: DataFrame, channel: DataFrame) -> DataFrame:
+    """(user_id, created_on, channel_id) of the users in ``user_channels``.
+
+    The same broadcast joins as ``user_channels``, carrying the sign-up time,
+    so the facts get both from one pass over users without a shuffle.
+    """
+    return (_user_channel_rows(users, partner, channel, "created_on")
+            .select(F.col("id").alias("user_id"), "created_on", "channel_id"))
 
 
 def program_lengths(programseq: DataFrame) -> DataFrame:
@@ -67,17 +81,14 @@ def programs_per_user(starts: DataFrame) -> DataFrame:
     return starts.groupBy("user_id").agg(F.count(F.lit(1)).alias("programs"))
 
 
-def enrolments(starts: DataFrame, users: DataFrame, channels: DataFrame,
-               lengths: DataFrame) -> DataFrame:
+def enrolments(starts: DataFrame, profiles: DataFrame, lengths: DataFrame) -> DataFrame:
     """(user, program) pairs that have a user row, a channel and a program length.
 
     This is the inner join of ``program_starts`` with ``users``,
-    ``user_channels`` and ``program_lengths``; every call fact inherits its
-    drops from it.
+    ``user_channels`` (both through ``user_profiles``) and
+    ``program_lengths``; every call fact inherits its drops from it.
     """
-    people = (users.select(F.col("id").alias("user_id"), "created_on")
-              .join(channels.select(F.col("id").alias("user_id"), "channel_id"), "user_id"))
-    return (starts.join(people, "user_id")
+    return (starts.join(profiles, "user_id")
             .join(bounded_broadcast(lengths.select("program_id", "maxseq")), "program_id")
             .select(*ENROLMENT_COLUMNS))
 

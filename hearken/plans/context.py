@@ -67,8 +67,13 @@ class JobContext:
                        dims.program_starts(s.experience))
 
     def enrolled(self, lookups: Lookups | None = None) -> DataFrame:
+        """The enrolment dimension.  Users, partners and channels come straight
+        from the sources (one map-side pass); the per-pair and per-program
+        lookups come from ``lookups`` (by default computed, or as written)."""
         lk = lookups or self.lookups
-        return dims.enrolments(lk.program_starts, self.sources.users, lk.user_channels,
+        s = self.sources
+        return dims.enrolments(lk.program_starts,
+                               dims.user_profiles(s.users, s.partner, s.channel),
                                lk.program_lengths)
 
     def listen_rate(self, campaign: DataFrame | None = None) -> DataFrame:

@@ -26,8 +26,8 @@ def lookups(src):
 
 @pytest.fixture(scope="module")
 def enrolled(src, lookups):
-    return dims.enrolments(lookups["starts"], src["users"], lookups["channels"],
-                           lookups["lengths"])
+    profiles = dims.user_profiles(src["users"], src["partner"], src["channel"])
+    return dims.enrolments(lookups["starts"], profiles, lookups["lengths"])
 
 
 @pytest.fixture(scope="module")
