@@ -38,7 +38,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     table = available()
     if args.list or not args.job:
-        print("\n".join(sorted(table)))
+        width = max(map(len, table))
+        for name in sorted(table):
+            doc = (inspect.getdoc(table[name]) or "").split("\n")[0]
+            print(f"{name:<{width}}  {doc}".rstrip())
         return 0
     if args.job not in table or not args.sources:
         parser.error("give a job from --list and --sources")

@@ -46,11 +46,17 @@ def validate_calls(campaign: DataFrame) -> DataFrame:
 
 
 def quarantined(checked: DataFrame) -> DataFrame:
-    return (checked.where(F.col("reason").isNotNull())
-            .select("id", "updated_on", "status", "reason"))
+    """Whole rows that break a rule, with the first broken rule as ``reason``."""
+    return checked.where(F.col("reason").isNotNull())
+
+
+def quarantine_report(quarantine: DataFrame) -> DataFrame:
+    """What a reviewer needs to find each quarantined row, and why it was held."""
+    return quarantine.select("id", "updated_on", "status", "reason")
 
 
 def clean(checked: DataFrame) -> DataFrame:
+    """Rows that pass every rule, unchanged."""
     return checked.where(F.col("reason").isNull()).drop("reason")
 
 

@@ -204,7 +204,7 @@ def call_log_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = _ctx(spark, source_dir)
     checked = qa.validate_calls(ctx.sources.campaign)
     ctx.write(qa.clean(checked), names.CLEAN_CALLS)
-    return ctx.write(qa.quarantined(checked), names.QUARANTINED_CALLS)
+    return qa.quarantine_report(ctx.write(qa.quarantined(checked), names.QUARANTINED_CALLS))
 
 
 def campaign_current_versions(spark: SparkSession, source_dir: str) -> DataFrame:
