@@ -216,6 +216,7 @@ def top_episodes_by_completions(campaign: DataFrame, n: int = 20) -> DataFrame:
     counts = (campaign.where((F.col("status") == COMPLETED) & F.col("content_id").isNotNull())
               .groupBy("content_id").agg(F.count(F.lit(1)).alias("completed_calls")))
     top = counts.orderBy(F.col("completed_calls").desc(), F.col("content_id").asc()).limit(n)
+    # numbered after the distributed top-k, so the unpartitioned window sees n rows
     w = Window.orderBy(F.col("completed_calls").desc(), F.col("content_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("place"), "content_id",
                       "completed_calls")

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearken.sources import fs
+
 WAREHOUSE_CONF = "hearken.warehouse.dir"
 
 # Partition values (calendar months) a table is expected to hold; each gets
@@ -60,10 +62,7 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jpath))
+        return fs.exists(self.spark, self.path(name))
 
     def _guard(self, df: DataFrame, name: str) -> None:
         target = _norm(self.path(name)) + "/"

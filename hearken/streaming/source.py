@@ -5,16 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearken.sources import fs
 from hearken.sources.catalog import SOURCE_SCHEMAS
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
-
-
 def source_identity(spark: SparkSession, path: str) -> str:
     """Names a stream source: its path, plus modification time and size for a file.
 
@@ -23,12 +17,10 @@ def source_identity(spark: SparkSession, path: str) -> str:
     which a file stream would skip; its time and size tell the two apart.
     """
     path = path.rstrip("/")
-    if not _is_file(spark, path):
+    stamp = fs.file_stamp(spark, path)
+    if stamp is None:
         return path
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    status = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath)
-    return f"{path}@{status.getModificationTime()}:{status.getLen()}"
+    return f"{path}@{stamp[0]}:{stamp[1]}"
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -38,7 +30,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
     into a pattern that matches exactly that file.
     """
     path = path.rstrip("/")
-    if _is_file(spark, path):
+    if fs.is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
