@@ -2,18 +2,52 @@
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearken.sources import fs
+
 # Largest lookup, in rows, that is shipped whole to every task.  The fixed
 # lookups (channels, partners, lesson slots, episodes, programs) hold a few
 # thousand rows; a million narrow rows is still only tens of megabytes.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+# Answers of earlier size checks.  A check depends only on the plan and the
+# files it reads, so it is keyed by the plan's semantic hash and each input
+# file's modification time and length; a changed file is a new key.
+_CHECKED: OrderedDict = OrderedDict()
+_CHECKED_ENTRIES = 256
+_CHECKED_MAX_FILES = 16
+
+
+def _check_key(df: DataFrame, max_rows: int) -> tuple | None:
+    files = df.inputFiles()
+    if not files or len(files) > _CHECKED_MAX_FILES:
+        return None
+    stamps = tuple(sorted((f, fs.file_stamp(df.sparkSession, f)) for f in files))
+    if any(stamp is None for _, stamp in stamps):
+        return None
+    return df.semanticHash(), max_rows, stamps
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one more).
+
+    Lookups read from a few unchanged files are counted once per process.
+    """
+    key = _check_key(df, max_rows)
+    if key is not None and key in _CHECKED:
+        _CHECKED.move_to_end(key)
+        return _CHECKED[key]
+    fits = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _CHECKED[key] = fits
+        while len(_CHECKED) > _CHECKED_ENTRIES:
+            _CHECKED.popitem(last=False)
+    return fits
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

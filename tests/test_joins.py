@@ -67,3 +67,14 @@ def test_call_facts_unchanged_by_hot_key_split(spark, small_dir, tmp_path):
     assert rows(split) == rows(plain)
     assert rows(ls.all_call_fact(s.campaign, ctx.enrolled(), hot_rows=20)) == \
         rows(ls.all_call_fact(s.campaign, ctx.enrolled()))
+
+
+def test_size_check_memo_follows_the_files(spark, tmp_path):
+    from hearken.operators.joins import fits_broadcast
+
+    path = str(tmp_path / "lookup")
+    spark.range(10).write.parquet(path)
+    assert fits_broadcast(spark.read.parquet(path), max_rows=20)
+    assert fits_broadcast(spark.read.parquet(path), max_rows=20)  # answered from the memo
+    spark.range(30).write.mode("overwrite").parquet(path)
+    assert not fits_broadcast(spark.read.parquet(path), max_rows=20)
