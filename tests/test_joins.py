@@ -38,9 +38,9 @@ def test_salted_join_equals_plain_join(spark):
     big = spark.createDataFrame([(i, 1 if i % 10 else i % 3 + 1) for i in range(500)],
                                 "id bigint, k bigint")
     small = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
-    hot = [r.k for r in hot_keys(big, ["k"], hot_rows=100).collect()]
-    assert hot == [1]
-    salted = salted_join(big, small, ["k"], hot_rows=100, buckets=8)
+    hot = [(r.k, r._salts) for r in hot_keys(big, ["k"], hot_rows=100).collect()]
+    assert hot == [(1, 5)]  # 450 rows in parts of at most about 100
+    salted = salted_join(big, small, ["k"], hot_rows=100)
     assert rows(salted) == rows(big.join(small, "k"))
 
 
@@ -50,10 +50,11 @@ def test_salted_join_spreads_a_hot_key(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        out = salted_join(big, small, ["k"], hot_rows=10, buckets=8)
+        out = salted_join(big, small, ["k"], hot_rows=100)
         sizes = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
         assert len(sizes) > 1
         assert max(r["count"] for r in sizes) < 800
+        assert out.count() == 800
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
