@@ -30,7 +30,14 @@ from pyspark.sql import types as T
 from hearken.functions.calendar import month_index
 from hearken.operators.lessons import COMPLETED
 from hearken.operators.merge import replace_by_key
-from hearken.plans.context import MONTH_PARTITION, JobContext
+from hearken.plans.context import (
+    MONTH_PARTITION,
+    PROGRAM_LENGTHS,
+    PROGRAM_STARTS,
+    USER_CHANNELS,
+    JobContext,
+    Lookups,
+)
 from hearken.plans.incremental import MonthlyEngagementStore
 from hearken.plans.merges import CurrentCalls
 from hearken.plans.store import BUCKET, PartitionedTable, with_bucket
@@ -221,10 +228,16 @@ def monthly_engagement(run: StreamRun, ctx: JobContext) -> MonthlyEngagementStor
     """Maintains mainfact, aggmonth, hmlmonth and the tier chart as calls arrive.
 
     Late calls update their own month; nothing is dropped.  The lookups are
-    written once per run and read by every micro-batch.
+    written when the stream starts for the first time and every micro-batch,
+    across restarts, reads those same rows.
     """
-    lookups = JobContext(ctx.spark, ctx.sources, run.sink).write_lookups()
-    store = MonthlyEngagementStore(JobContext(ctx.spark, ctx.sources, run.sink), lookups)
+    sink_ctx = JobContext(ctx.spark, ctx.sources, run.sink)
+    names = (USER_CHANNELS, PROGRAM_LENGTHS, PROGRAM_STARTS)
+    if all(run.sink.exists(n) for n in names):
+        lookups = Lookups(*(run.sink.read(n) for n in names))
+    else:
+        lookups = sink_ctx.write_lookups()
+    store = MonthlyEngagementStore(sink_ctx, lookups)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store.apply(batch)
