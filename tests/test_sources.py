@@ -142,3 +142,23 @@ def test_views_for_sql_users(spark, small_dir, tmp_path):
     ctx.warehouse.register_views(["userpartner_lookup"])
     assert spark.sql("SELECT count(*) FROM userpartner_lookup").first()[0] == \
         ctx.lookups.user_channels.count()
+
+
+def test_side_effects_of_connection_jobs(spark, small_dir, tmp_path, capsys):
+    from hearken.plans import jobs
+    from hearken.sources.warehouse import WAREHOUSE_CONF
+
+    spark.conf.set(WAREHOUSE_CONF, str(tmp_path))
+    try:
+        saved = jobs.all_call_fact(spark, small_dir)
+        assert spark.catalog.tableExists("campaignFact")
+        assert spark.table("campaignFact").count() == saved.count() > 0
+        sample = jobs.completed_calls_sample_job(spark, small_dir)
+        n_calls = read_source(spark, small_dir, "campaign").count()
+        assert f"campaign rows = {n_calls}" in capsys.readouterr().out
+        stored = Warehouse(spark, str(tmp_path)).read("dummy")
+        assert sorted(stored.collect()) == sorted(sample.collect()) and stored.count() == 10
+        jobs.call_count(spark, small_dir)
+        assert f"n_calls = {n_calls}" in capsys.readouterr().out
+    finally:
+        spark.conf.unset(WAREHOUSE_CONF)
