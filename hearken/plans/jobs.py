@@ -168,32 +168,37 @@ def completed_calls_sample_job(spark: SparkSession, source_dir: str) -> DataFram
 # Pipelines -------------------------------------------------------------------
 
 def engagement_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly full rebuild of the engagement warehouse; returns the chart."""
     return refresh.engagement_warehouse_refresh(_ctx(spark, source_dir))
 
 
 def lesson_pace_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full rebuild of the lesson-pace tables; returns the pace tiers."""
     return refresh.lesson_pace_refresh(_ctx(spark, source_dir))
 
 
 def lookup_tables_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the three lookups; returns the rows written to each."""
     return refresh.lookup_tables_refresh(_ctx(spark, source_dir))
 
 
 def source_snapshot_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copies the seven sources under declared schemas; returns rows read and written."""
     return refresh.source_snapshot_ingest(_ctx(spark, source_dir))
 
 
 def incremental_month_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly engagement tables refreshed only for months with new calls; returns hmlmonth."""
     return inc.incremental_month_refresh(_ctx(spark, source_dir))
 
 
 def call_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current-call table rebuilt by merging the call log in updated_on batches."""
+    """Current-call table kept up to date by merging the call log in updated_on batches."""
     return merges.call_fact_upsert(_ctx(spark, source_dir))
 
 
 def program_starts_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """program_experience rebuilt by merging enrolment rows in batches."""
+    """program_experience kept up to date by merging enrolment rows in batches."""
     return merges.program_starts_merge(_ctx(spark, source_dir))
 
 
@@ -213,6 +218,7 @@ def campaign_current_versions(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def dropped_call_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed or missed calls per outcome of the engagement fact's joins: kept or why dropped."""
     ctx = _ctx(spark, source_dir)
     s, lk = ctx.sources, ctx.lookups
     return qa.dropped_call_audit(s.campaign, s.content, s.users, lk.user_channels,
@@ -222,118 +228,144 @@ def dropped_call_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reports ---------------------------------------------------------------------
 
 def cohort_high_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of 2020 sign-ups who heard over half the seconds sent in program month 3."""
     ctx = _ctx(spark, source_dir)
     return rp.cohort_high_share(ctx.listening_fact(), ctx.sources.users)
 
 
 def cohort_high_share_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of users hearing over half the seconds sent, per sign-up year and program month 1-6."""
     ctx = _ctx(spark, source_dir)
     return rp.cohort_high_share_curve(ctx.listening_fact(), ctx.sources.users)
 
 
 def scheduled_completion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who completed over half their scheduled calls in their first three program months."""
     return rp.scheduled_completion(_all_calls(_ctx(spark, source_dir)))
 
 
 def scheduled_completion_by_program(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per program, users who completed over half their scheduled calls in three months."""
     return rp.scheduled_completion_by_program(_all_calls(_ctx(spark, source_dir)))
 
 
 def engagement_by_channel_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seconds sent and heard, share and listeners per channel and calendar month."""
     return rp.engagement_by(_ctx(spark, source_dir).listening_fact(),
                             ["channel_id", "deploymonth_abs"])
 
 
 def engagement_by_program_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seconds sent and heard, share and listeners per program and calendar month."""
     return rp.engagement_by(_ctx(spark, source_dir).listening_fact(),
                             ["program_id", "deploymonth_abs"])
 
 
 def engagement_by_content(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seconds sent and heard, share and listeners per episode over all time."""
     return rp.engagement_by(_ctx(spark, source_dir).listening_fact(), ["content_id"])
 
 
 def program_month_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seconds sent and heard, share and listeners per program and month since its start."""
     return rp.engagement_by(_ctx(spark, source_dir).listening_fact(),
                             ["program_id", "ab_months_in"])
 
 
 def engagement_by_partner(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seconds sent and heard, share and listeners per partner and calendar month."""
     ctx = _ctx(spark, source_dir)
     return rp.engagement_by_partner(ctx.listening_fact(), ctx.sources.users)
 
 
 def tier_users_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users per channel, calendar month and engagement tier."""
     ctx = _ctx(spark, source_dir)
     return rp.tier_users_by_channel(_tiers(ctx), ctx.lookups.user_channels)
 
 
 def signup_cohort_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users per sign-up month, months since sign-up and engagement tier."""
     ctx = _ctx(spark, source_dir)
     return rp.signup_cohort_tiers(_tiers(ctx), ctx.sources.users)
 
 
 def tier_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves between consecutive listening months' engagement tiers."""
     return rp.tier_transitions(_tiers(_ctx(spark, source_dir)))
 
 
 def cumulative_listen_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's running share of sent seconds heard, month by month."""
     ctx = _ctx(spark, source_dir)
     return rp.cumulative_listen_share(lg.monthly_listening(ctx.listening_fact()))
 
 
 def pace_tier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolments and users per checkpoint month and lesson-pace tier."""
     return rp.pace_tier_counts(_pace(_ctx(spark, source_dir)))
 
 
 def program_completion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per program, enrolled users and those who completed its last lesson."""
     ctx = _ctx(spark, source_dir)
     return rp.program_completion(ctx.lookups.program_starts, _completed(ctx))
 
 
 def lesson_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users and completions per program lesson."""
     return rp.lesson_funnel(_completed(_ctx(spark, source_dir)))
 
 
 def monthly_active_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users with a completed call, and completed calls, per calendar month."""
     return rp.monthly_active_listeners(_ctx(spark, source_dir).sources.campaign)
 
 
 def call_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls per calendar month and status exactly as stored, from the all-status fact."""
     return rp.call_status_mix(_all_calls(_ctx(spark, source_dir)))
 
 
 def partner_enrolment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users signed up, users enrolled and enrolments per partner."""
     ctx = _ctx(spark, source_dir)
     return rp.partner_enrolment_counts(ctx.sources.users, ctx.lookups.program_starts)
 
 
 def signups_by_channel_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sign-ups per acquisition channel and calendar month."""
     ctx = _ctx(spark, source_dir)
     return rp.signups_by_channel_month(ctx.sources.users, ctx.lookups.user_channels)
 
 
 def top_episodes_by_completions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty episodes with the most completed calls."""
     return rp.top_episodes_by_completions(_ctx(spark, source_dir).sources.campaign)
 
 
 def answer_rate_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of dialled calls completed, per program and hour of dialling."""
     return rp.answer_rate_by_hour(_ctx(spark, source_dir).sources.campaign)
 
 
 def episode_completion_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per episode, answered calls heard to the end and their share."""
     return rp.episode_completion_rate(_ctx(spark, source_dir).listen_rate())
 
 
 def retry_yield(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completion rate of the first, second, ... send of a lesson to a user."""
     return rp.retry_yield(_ctx(spark, source_dir).sources.campaign)
 
 
 def listening_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seconds sent and heard and their share per program, weekday and hour of the call."""
     return rp.listening_by_weekday(_ctx(spark, source_dir).listen_rate())
 
 
 def partner_tier_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users per partner, calendar month and engagement tier."""
     ctx = _ctx(spark, source_dir)
     return rp.partner_tier_mix(_tiers(ctx), ctx.sources.users)
 
@@ -341,18 +373,22 @@ def partner_tier_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 # Approximate reports ---------------------------------------------------------
 
 def approx_tier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tier-by-tenure chart with estimated distinct users per cell (sketch)."""
     return ap.approx_tier_counts(_tiers(_ctx(spark, source_dir)))
 
 
 def approx_active_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct users with a completed call per month (sketch), with exact calls."""
     return ap.approx_active_listeners(_ctx(spark, source_dir).sources.campaign)
 
 
 def approx_content_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct users reached per episode (sketch), with exact sends."""
     return ap.approx_content_reach(_ctx(spark, source_dir).listen_rate())
 
 
 def listen_share_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of monthly listening shares per month."""
     return ap.listen_share_quantiles(_tiers(_ctx(spark, source_dir)))
 
 

@@ -37,51 +37,61 @@ def stream_run(spark: SparkSession, source_dir: str, job: str,
 
 
 def streaming_call_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lands every call-log row in the raw call table, exactly once across restarts."""
     _, run = stream_run(spark, source_dir, "call_ingest")
     return sj.ingest_calls(run)
 
 
 def streaming_call_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keeps the latest version of every call as the call log streams in."""
     _, run = stream_run(spark, source_dir, "call_upsert")
     return sj.upsert_calls(run)
 
 
 def streaming_call_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running total of call-log rows received."""
     _, run = stream_run(spark, source_dir, "call_count")
     return sj.count_calls(run)
 
 
 def streaming_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls per calendar month and raw status, kept current from the stream."""
     _, run = stream_run(spark, source_dir, "status_counts")
     return sj.status_counts(run)
 
 
 def streaming_completed_calls_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running count of completed calls per user."""
     _, run = stream_run(spark, source_dir, "completed_per_user")
     return sj.completed_per_user(run)
 
 
 def streaming_active_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users with a completed call per month, kept current from the stream."""
     _, run = stream_run(spark, source_dir, "active_listeners")
     return sj.active_listeners(run)
 
 
 def streaming_daily_volume_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls per deploy day, final once older than the lateness limit."""
     _, run = stream_run(spark, source_dir, "daily_volume")
     return sj.daily_volume(run)
 
 
 def streaming_monthly_listening(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seconds sent and heard per user and month, maintained as calls stream in."""
     ctx, run = stream_run(spark, source_dir, "monthly_engagement")
     return sj.monthly_engagement(run, ctx).monthly.read()
 
 
 def streaming_engagement_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly listening share and tier per user, maintained as calls stream in."""
     ctx, run = stream_run(spark, source_dir, "monthly_engagement")
     return sj.monthly_engagement(run, ctx).tiers.read()
 
 
 def streaming_tier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tier-by-tenure chart, maintained as calls stream in."""
     ctx, run = stream_run(spark, source_dir, "monthly_engagement")
     store = sj.monthly_engagement(run, ctx)
     return run.sink.read(store.chart_name)
