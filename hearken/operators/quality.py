@@ -61,12 +61,14 @@ def clean(checked: DataFrame) -> DataFrame:
 
 
 def dropped_call_audit(campaign: DataFrame, content: DataFrame, users: DataFrame,
-                       channels: DataFrame, starts: DataFrame,
+                       partner: DataFrame, channel: DataFrame, starts: DataFrame,
                        lengths: DataFrame) -> DataFrame:
     """Completed or missed calls per outcome of the engagement fact's joins.
 
     Calls are counted per (user, program, known episode) before the joins, so
-    the joins see one row per combination instead of one per call.
+    the joins see one row per combination instead of one per call.  Whether
+    a user has a channel is worked out in the same pass over users, with the
+    partner and channel lookups broadcast.
     """
     episodes = bounded_broadcast(content.select(F.col("id").alias("content_id"))
                                  .withColumn("has_content", F.lit(True)))
@@ -76,9 +78,15 @@ def dropped_call_audit(campaign: DataFrame, content: DataFrame, users: DataFrame
              .groupBy("user_id", "program_id",
                       F.coalesce("has_content", F.lit(False)).alias("has_content"))
              .agg(F.count(F.lit(1)).alias("n")))
-    people = (users.select(F.col("id").alias("user_id"), F.lit(True).alias("has_user"))
-              .join(channels.select(F.col("id").alias("user_id"),
-                                    F.lit(True).alias("has_channel")), "user_id", "left"))
+    partners = bounded_broadcast(partner.select(F.col("id").alias("partner_id"), "channel_id")
+                                 .where(F.col("channel_id").isNotNull()))
+    channels = bounded_broadcast(channel.select(F.col("id").alias("channel_id"))
+                                 .withColumn("has_channel", F.lit(True)))
+    people = (users.select(F.col("id").alias("user_id"), "partner_id",
+                           F.lit(True).alias("has_user"))
+              .join(partners, "partner_id", "left")
+              .join(channels, "channel_id", "left")
+              .select("user_id", "has_user", "has_channel"))
     enrolled = starts.select("user_id", "program_id", F.lit(True).alias("has_enrolment"))
     programs = bounded_broadcast(lengths.select("program_id", F.lit(True).alias("has_program")))
     flagged = (calls.join(people, "user_id", "left")

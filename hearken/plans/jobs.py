@@ -221,7 +221,7 @@ def dropped_call_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed or missed calls per outcome of the engagement fact's joins: kept or why dropped."""
     ctx = _ctx(spark, source_dir)
     s, lk = ctx.sources, ctx.lookups
-    return qa.dropped_call_audit(s.campaign, s.content, s.users, lk.user_channels,
+    return qa.dropped_call_audit(s.campaign, s.content, s.users, s.partner, s.channel,
                                  lk.program_starts, lk.program_lengths)
 
 

@@ -57,3 +57,26 @@ def test_cli_runs_a_job(spark, small_dir, tmp_path):
     with contextlib.redirect_stdout(buf):
         main(["call_count", "--sources", small_dir, "--warehouse", str(tmp_path), "--rows", "0"])
     assert buf.getvalue().strip().splitlines()[-1] == "1"
+
+
+def test_dropped_call_audit_gives_each_first_reason(spark):
+    from hearken.operators import dimensions as dims
+    from tests import fixtures
+
+    src = fixtures.sources(spark)
+    # made-up calls, one per reason; user 1 is also enrolled in program 9, which has no slots
+    extra_exp = spark.createDataFrame([(1, 9, fixtures.d("2020-01-01"))],
+                                      "user_id bigint, program_id bigint, start_date date")
+    starts = dims.program_starts(src["experience"].select("user_id", "program_id", "start_date")
+                                 .unionByName(extra_exp))
+    when = fixtures.ts("2020-02-01 10:00:00")
+    rows = [(1, 1, 7), (2, 99, 7), (3, 4, 7), (4, 3, 8), (5, 1, 9), (6, 1, 7), (7, 1, 7)]
+    calls = spark.createDataFrame(
+        [(i, u, p, None if i == 1 else 100, when, "completed", 10) for i, u, p in rows],
+        "id bigint, user_id bigint, program_id bigint, content_id bigint, "
+        "deploy_datetime timestamp_ntz, status string, listen_secs int")
+    got = {r["reason"]: r["n_calls"] for r in qa.dropped_call_audit(
+        calls, src["content"], src["users"], src["partner"], src["channel"], starts,
+        dims.program_lengths(src["programseq"])).collect()}
+    assert got == {"no_content": 1, "no_user": 1, "no_channel": 1, "no_enrolment": 1,
+                   "no_program": 1, "kept": 2}
