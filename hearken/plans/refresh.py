@@ -14,6 +14,7 @@ from hearken.operators import lessons as ls
 from hearken.operators import listening as lg
 from hearken.plans import context as names
 from hearken.plans.context import MONTH_PARTITION, JobContext, Lookups
+from hearken.operators.sqlparts import LOOKUP_CTES
 from hearken.sources.catalog import SOURCE_TABLES
 
 
@@ -65,6 +66,13 @@ def lookup_tables_refresh(ctx: JobContext) -> DataFrame:
     return ctx.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+LOOKUP_TABLES_REFRESH_SQL = "WITH" + LOOKUP_CTES + """
+SELECT 'userpartner_lookup' AS table_name, CAST(count(*) AS BIGINT) AS row_count
+FROM user_channels
+UNION ALL SELECT 'programmaxseqlookup', CAST(count(*) AS BIGINT) FROM program_lengths
+UNION ALL SELECT 'program_experience', CAST(count(*) AS BIGINT) FROM program_starts
+"""
+
 SNAPSHOT_PREFIX = "snapshot_"
 
 
@@ -81,3 +89,8 @@ def source_snapshot_ingest(ctx: JobContext) -> DataFrame:
         counts.append((name, df.count(), written.count()))
     return ctx.spark.createDataFrame(counts, "table_name string, rows_read bigint, "
                                              "rows_written bigint")
+
+
+SOURCE_SNAPSHOT_INGEST_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, "
+    f"CAST(count(*) AS BIGINT) AS rows_written FROM {name}" for name in SOURCE_TABLES)

@@ -11,7 +11,7 @@ from hearken.operators import lessons as ls
 from hearken.operators import listening as lg
 from hearken.operators import quality as qa
 from hearken.operators import reports as rp
-from hearken.plans import jobs
+from hearken.plans import jobs, refresh
 
 SOURCES = ("channel", "partner", "programseq", "content", "users", "experience", "campaign")
 
@@ -27,6 +27,8 @@ CASES = {
     "tier_counts": (jobs.tier_counts, lg.TIER_COUNTS_SQL),
     "engagement_warehouse_refresh": (jobs.engagement_warehouse_refresh, lg.TIER_COUNTS_SQL),
     "incremental_month_refresh": (jobs.incremental_month_refresh, lg.ENGAGEMENT_TIERS_SQL),
+    "lookup_tables_refresh": (jobs.lookup_tables_refresh, refresh.LOOKUP_TABLES_REFRESH_SQL),
+    "source_snapshot_ingest": (jobs.source_snapshot_ingest, refresh.SOURCE_SNAPSHOT_INGEST_SQL),
     "completed_call_fact": (jobs.completed_call_fact, ls.COMPLETED_CALL_FACT_SQL),
     "call_fact_months": (jobs.call_fact_months, ls.CALL_FACT_MONTHS_SQL),
     "program_month_totals": (jobs.program_month_totals, ls.PROGRAM_MONTH_TOTALS_SQL),
