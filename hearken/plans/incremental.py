@@ -111,6 +111,11 @@ class MonthlyEngagementStore:
                 self.refresh_chart()
         return months
 
+    def compact(self, months: list | None = None) -> None:
+        """Fold the small files left by many merges; rows do not change."""
+        for table in (self.fact, self.monthly, self.tiers):
+            table.compact(months)
+
     def refresh_chart(self) -> DataFrame:
         return self.ctx.write(lg.tier_counts(self.tiers.read()), self.chart_name)
 

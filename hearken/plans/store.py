@@ -93,6 +93,20 @@ class PartitionedTable:
         else:
             self.warehouse.replace_partitions(df, self.name, [self.partition_column])
 
+    def compact(self, values: Sequence | None = None) -> None:
+        """Rewrite the given partitions (default: all) as few files each.
+
+        Every merge adds a few small files to the partitions it touches;
+        compaction folds them back.  The rows do not change.
+        """
+        if not self.exists():
+            return
+        rows = self.read_parts(values) if values is not None else self.read()
+        arranged = (rows.repartition(self.partition_column) if self.cluster
+                    else self.warehouse.clustered(rows, [self.partition_column]))
+        self.warehouse.replace_partitions(rows, self.name, [self.partition_column],
+                                          clustered=arranged)
+
     def merge(self, batch: DataFrame,
               merge: Callable[[DataFrame, DataFrame], DataFrame],
               keys: Sequence[str] | None = None) -> list:

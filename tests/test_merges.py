@@ -74,6 +74,7 @@ def test_incremental_store_equals_full_rebuild(spark, small_dir, calls, tmp_path
     store.apply(c)
     store.apply(c)  # replay
     assert store.apply(calls.limit(0)) == []
+    store.compact()
     full = lg.engagement_tiers(lg.monthly_listening(ctx.listening_fact()))
     assert rows(store.tiers.read()) == rows(full)
     assert rows(ctx.warehouse.read(store.chart_name)) == rows(lg.tier_counts(full))
@@ -114,3 +115,17 @@ def test_backfill_restarts_when_its_table_is_gone(spark, small_dir, calls, tmp_p
     import shutil
     shutil.rmtree(ctx.warehouse.path(CURRENT_CALLS))  # the test's own scratch table
     assert rows(merges.call_fact_upsert(ctx, months=12)) == want
+
+
+def test_compaction_keeps_rows_and_folds_files(spark, calls, tmp_path):
+    import glob
+
+    store = CurrentCalls(Warehouse(spark, str(tmp_path)), buckets=4)
+    for part in calls.randomSplit([1.0] * 6, seed=11):
+        store.merge(part)
+    before = rows(store.read())
+    files = lambda: len(glob.glob(str(tmp_path / "campaign_current" / "bucket=*" / "*.parquet")))
+    many = files()
+    store.table.compact()
+    assert rows(store.read()) == before == rows(latest_versions(calls))
+    assert files() <= 4 < many
