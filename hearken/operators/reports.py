@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 
 from hearken.functions.calendar import elapsed_months, month_index
 from hearken.functions.tiers import capped_seconds, safe_ratio
+from hearken.operators.joins import bounded_broadcast, salted_join
 from hearken.operators.lessons import COMPLETED
 from hearken.operators.merge import latest_versions
-from hearken.operators.sqlparts import ENGAGEMENT_CTES, LESSON_CTES, e_sql, m_sql, ratio_sql
+from hearken.operators.sqlparts import (
+    ENGAGEMENT_CTES,
+    LESSON_CTES,
+    LOOKUP_CTES,
+    e_sql,
+    m_sql,
+    ratio_sql,
+)
 
 SLICE_COLUMNS = ("listen_secs_capped", "duration_secs", "consume_frac", "users")
 
@@ -299,6 +307,43 @@ def partner_tier_mix(tiers: DataFrame, users: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("user_count")))
 
 
+def weekly_lesson_funnel(campaign: DataFrame, programseq: DataFrame,
+                         enrolled: DataFrame) -> DataFrame:
+    """Distinct users with a completed lesson in each program week, and completions.
+
+    The same calls as the completed-call fact (completed, enrolled, known
+    slot), grouped by the slot's ``week`` instead of its lesson number.
+    Slots without a week are left out.
+    """
+    slots = bounded_broadcast(programseq.select(F.col("id").alias("programseq_id"), "week"))
+    calls = (campaign.where(F.col("status") == COMPLETED)
+             .select("id", "updated_on", "user_id", "program_id", "programseq_id")
+             .join(slots, "programseq_id"))
+    kept = salted_join(calls, enrolled.select("user_id", "program_id"),
+                       ["user_id", "program_id"])
+    per_user = (kept.where(F.col("week").isNotNull())
+                .groupBy("program_id", "week", "user_id").agg(F.count(F.lit(1)).alias("n")))
+    return per_user.groupBy("program_id", "week").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("n").cast("bigint").alias("completions"))
+
+
+def user_activity_summary(campaign: DataFrame) -> DataFrame:
+    """Per user with a completed call: first and last month of completed calls,
+    months with one, completed calls and seconds heard on them.
+
+    Calls without a deploy time count in the totals but not in the months.
+    """
+    month = month_index("deploy_datetime")
+    per_month = (campaign.where(F.col("status") == COMPLETED)
+                 .groupBy("user_id", month.alias("m"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("listen_secs").alias("secs")))
+    return per_month.groupBy("user_id").agg(
+        F.min("m").alias("first_month_abs"), F.max("m").alias("last_month_abs"),
+        F.count("m").alias("active_months"),
+        F.sum("n").cast("bigint").alias("completed_calls"),
+        F.sum("secs").cast("bigint").alias("listen_secs"))
+
+
 def _slice_sql(keys: str, source: str = "listening_fact") -> str:
     return ENGAGEMENT_CTES + f"""
 SELECT {keys}, CAST(sum(listen_secs_capped) AS BIGINT) AS listen_secs_capped,
@@ -515,3 +560,26 @@ SELECT u.partner_id, t.deploymonth_abs, t.hml,
 FROM engagement_tiers t JOIN users u ON u.id = t.user_id
 GROUP BY 1, 2, 3
 """
+WEEKLY_LESSON_FUNNEL_SQL = "WITH" + LOOKUP_CTES + """,
+kept AS (
+  SELECT ca.user_id, ca.program_id, sq.week
+  FROM campaign ca
+  JOIN programseq sq ON sq.id = ca.programseq_id
+  JOIN users u ON u.id = ca.user_id
+  JOIN program_starts ps ON ps.user_id = ca.user_id AND ps.program_id = ca.program_id
+  JOIN user_channels uc ON uc.id = ca.user_id
+  JOIN program_lengths pl ON pl.program_id = ca.program_id
+  WHERE ca.status = 'completed'
+)
+SELECT program_id, week, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(count(*) AS BIGINT) AS completions
+FROM kept WHERE week IS NOT NULL GROUP BY 1, 2
+"""
+USER_ACTIVITY_SUMMARY_SQL = f"""
+SELECT user_id, min({m_sql('deploy_datetime')}) AS first_month_abs,
+       max({m_sql('deploy_datetime')}) AS last_month_abs,
+       CAST(count(DISTINCT {m_sql('deploy_datetime')}) AS BIGINT) AS active_months,
+       CAST(count(*) AS BIGINT) AS completed_calls,
+       CAST(sum(listen_secs) AS BIGINT) AS listen_secs
+FROM campaign WHERE status = 'completed' GROUP BY user_id
+"""

@@ -370,6 +370,17 @@ def partner_tier_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.partner_tier_mix(_tiers(ctx), ctx.sources.users)
 
 
+def weekly_lesson_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users and completions per program week of the lessons completed."""
+    ctx = _ctx(spark, source_dir)
+    return rp.weekly_lesson_funnel(ctx.sources.campaign, ctx.sources.programseq, ctx.enrolled())
+
+
+def user_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user: first and last month, active months, completed calls and seconds heard."""
+    return rp.user_activity_summary(_ctx(spark, source_dir).sources.campaign)
+
+
 # Approximate reports ---------------------------------------------------------
 
 def approx_tier_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -73,6 +73,8 @@ CASES = {
     "retry_yield": (jobs.retry_yield, rp.RETRY_YIELD_SQL),
     "listening_by_weekday": (jobs.listening_by_weekday, rp.LISTENING_BY_WEEKDAY_SQL),
     "partner_tier_mix": (jobs.partner_tier_mix, rp.PARTNER_TIER_MIX_SQL),
+    "weekly_lesson_funnel": (jobs.weekly_lesson_funnel, rp.WEEKLY_LESSON_FUNNEL_SQL),
+    "user_activity_summary": (jobs.user_activity_summary, rp.USER_ACTIVITY_SUMMARY_SQL),
     "top_episodes_by_completions": (jobs.top_episodes_by_completions,
                                     rp.TOP_EPISODES_BY_COMPLETIONS_SQL),
 }
