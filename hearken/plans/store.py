@@ -2,12 +2,12 @@
 
 ``PartitionedTable`` keeps a warehouse table partitioned by one column --
 a calendar month, or a hash bucket of a key.  A merge reads only the touched
-partitions (partition pruning), merges them with the batch and replaces just
-those partitions (dynamic partition overwrite).  The new files are staged
-and swapped in at job commit, after every task has finished reading the old
-ones, so a failed or retried merge leaves the old partitions whole.  The
-list of touched partitions is bounded by the number of partitions, never by
-the data.
+partitions (partition pruning), merges them with the batch, materialises the
+result in the checkpoint folder and then replaces just those partitions
+(dynamic partition overwrite), so no job reads files it is replacing and a
+failed or retried merge leaves the old partitions whole.  The list of
+touched partitions is bounded by the number of partitions, never by the
+data.
 """
 
 from __future__ import annotations
@@ -20,11 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearken.operators.merge import split_by_batch_keys
+from hearken.session import ensure_checkpoint_dir
 from hearken.sources.warehouse import Warehouse
 
 BUCKET = "bucket"
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and read it from there."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     """Adds a stable hash bucket of ``keys`` in ``[0, buckets)``."""
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
@@ -104,7 +111,8 @@ class PartitionedTable:
         rows = self.read_parts(values) if values is not None else self.read()
         arranged = (rows.repartition(self.partition_column) if self.cluster
                     else self.warehouse.clustered(rows, [self.partition_column]))
-        self.warehouse.replace_partitions(rows, self.name, [self.partition_column],
+        arranged = _materialise(arranged)
+        self.warehouse.replace_partitions(arranged, self.name, [self.partition_column],
                                           clustered=arranged)
 
     def merge(self, batch: DataFrame,
@@ -121,7 +129,7 @@ class PartitionedTable:
         old = self.read_parts(values)
         parts = split_by_batch_keys(old, batch, keys) if keys and self.exists() else None
         if parts is None:
-            merged = merge(old, batch).select(*self.schema.names)
+            merged = _materialise(merge(old, batch).select(*self.schema.names))
             if self.exists():
                 self.replace(merged)
             else:
@@ -131,7 +139,7 @@ class PartitionedTable:
         # only the (small) merged rows move; one task per partition value
         merged = (merge(touched, batch).select(*self.schema.names)
                   .repartition(self.partition_column))
-        rows = untouched.select(*self.schema.names).unionByName(merged)
+        rows = _materialise(untouched.select(*self.schema.names).unionByName(merged))
         self.warehouse.replace_partitions(rows, self.name, [self.partition_column],
                                           clustered=rows)
         return values
