@@ -25,7 +25,7 @@ INNER_SPACE = re.compile("[^ĠÂł]Ġ|[ ▁]")
 #: Parts the pieces encoded in one call; a control character that texts hardly hold.
 MARK = "\x01"
 #: Pieces a worker remembers, about 200 bytes each; beyond it the cache starts anew.
-CACHE_PIECES = 600_000
+CACHE_PIECES = 1_000_000
 #: Characters whose pieces are held at once.
 CHUNK_CHARS = 1_000_000
 JOINED_PIECES = 50
