@@ -23,6 +23,9 @@ from hearken.llm.stages import Steps
 WORDS, SIMILARITY = 5, 75  # per cent
 #: Two texts at the least similarity share no bucket with a probability of (1 - 0.75**6)**50, one in 18,000.
 BANDS, ROWS = 50, 6
+#: A bucket with more components than this holds texts that share a passage, not most of their
+#: words.  There, texts must share a second band to be compared; similar ones share nine on average.
+WIDE = 32
 #: Signature cells computed at once.
 CELLS = 1 << 17
 
@@ -133,26 +136,36 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int =
     signed = steps.write(signatures(docs, words), "signatures")
     named = signed.where("doc_id is not null and digest is not null")
     classes = steps.write(named.groupBy("digest").agg(F.min("doc_id").alias("id")), "classes")
-    members = steps.write(
+    keys = steps.write(
         named.join(classes.withColumnRenamed("id", "doc_id"), ["digest", "doc_id"], "left_semi")
-        .dropDuplicates(["digest"]).select(F.col("doc_id").alias("id"), F.explode("keys").alias("bucket")), "buckets")
+        .dropDuplicates(["digest"]).select(F.col("doc_id").alias("id"), "keys"), "keys")
+    members = keys.select("id", F.explode("keys").alias("bucket"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     labels = classes.select("id", F.col("id").alias("component")).distinct()
-    firsts = members.groupBy("bucket").agg(F.min("id").alias("a"), F.count("id").alias("size")).where("size > 1")
+    firsts = steps.write(members.groupBy("bucket").agg(F.min("id").alias("a"), F.count("id").alias("size"))
+                         .where("size > 1"), "firsts")
     pairs = members.join(firsts, "bucket").where("id != a").select("a", F.col("id").alias("b")).distinct()
-    rest = members.join(firsts.where("size > 2"), "bucket").where("id != a").select("bucket", "id")
+    links = steps.write(linked(pairs, texts, words, similarity), "links")
+    labels = join_components(steps, labels, links, "components")
+    rest = members.join(firsts.where("size > 2"), "bucket").where("id != a").select(
+        "bucket", "id", F.lit(False).alias("fine"))
     for turn in range(1000):
-        links = steps.write(linked(pairs, texts, words, similarity), f"links-{turn}")
-        labels = join_components(steps, labels, links, f"components-{turn}")
         # What is left: members of buckets that still hold several components.
         apart = rest.join(labels, "id")
         parts = apart.groupBy("bucket", "component").agg(F.count("id").alias("size"))
         mixed = parts.groupBy("bucket").agg(
             F.max(F.struct("size", "component"))["component"].alias("largest"), F.count("size").alias("parts"))
-        rest = steps.write(apart.join(mixed.where("parts > 1").drop("parts"), "bucket"), f"rest-{turn}")
+        rest = steps.write(apart.join(mixed.where("parts > 1"), "bucket"), f"rest-{turn}")
         if rest.isEmpty():
             break
+        wide = (F.col("parts") > WIDE) & ~F.col("fine")
+        if not rest.where(wide).isEmpty():
+            finer = (rest.where(wide).join(keys, "id").select("bucket", "id", F.explode("keys").alias("key"))
+                     .where("key != bucket").select(F.xxhash64("bucket", "key").alias("bucket"), "id",
+                                                    F.lit(True).alias("fine")))
+            rest = rest.where(~wide).select("bucket", "id", "fine").unionAll(finer)
+            continue
         # Members outside a bucket's largest component are compared with all other components.
         order = Window.partitionBy("bucket").orderBy("id")
         chosen = steps.write(rest.where("component != largest").withColumn("place", F.row_number().over(order))
@@ -161,8 +174,10 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int =
                              f"chosen-{turn}")
         pairs = (rest.join(chosen, "bucket").where("component != its")
                  .select(F.least("id", "one").alias("a"), F.greatest("id", "one").alias("b")).distinct())
+        links = steps.write(linked(pairs, texts, words, similarity), f"links-{turn}")
+        labels = join_components(steps, labels, links, f"components-{turn}")
         rest = rest.join(chosen.select("bucket", F.col("one").alias("id")), ["bucket", "id"], "left_anti").select(
-            "bucket", "id")
+            "bucket", "id", "fine")
 
     component = classes.join(labels, "id").select("digest", "component")
     return signed.join(component, "digest", "left").select(
