@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearken.operators import dimensions as dims
 from hearken.operators.listening import listen_rate_view, listening_fact
 from hearken.session import configure
+from hearken.sources import fs
 from hearken.sources.catalog import SourceTables
 from hearken.sources.warehouse import Warehouse
 
@@ -50,6 +52,7 @@ class JobContext:
     spark: SparkSession
     sources: SourceTables
     warehouse: Warehouse
+    run: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str,
@@ -84,8 +87,21 @@ class JobContext:
         return listening_fact(self.listen_rate(), self.enrolled(lookups))
 
     def write(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-        """Overwrite warehouse table ``name``; returns it read back, columns in order."""
-        return self.warehouse.overwrite(df, name, partition_by=partition_by)
+        """Store ``df`` as a step of this run, publish it as table ``name`` and return the step.
+
+        Later steps read the run's own table, never the published one, which another job
+        may replace at any time.
+        """
+        if not isinstance(self.warehouse, Warehouse):  # a database replaces tables in a transaction
+            return self.warehouse.overwrite(df, name, partition_by=partition_by)
+        stored = self.warehouse.overwrite(df, f"_runs/{self.run}/{name}", partition_by=partition_by)
+        self.warehouse.publish(stored, name, partition_by)
+        return stored
+
+    def drop_steps(self, *table_names: str) -> None:
+        """Delete steps of this run that nothing reads any more; the published tables stay."""
+        for name in table_names if isinstance(self.warehouse, Warehouse) else ():
+            fs.delete(self.spark, self.warehouse.path(f"_runs/{self.run}/{name}"))
 
     def write_lookups(self) -> Lookups:
         lk = self.lookups

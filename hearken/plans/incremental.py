@@ -15,8 +15,6 @@ idempotent, so replaying a batch changes nothing.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +22,8 @@ from pyspark.sql import types as T
 from hearken.operators import listening as lg
 from hearken.plans import context as names
 from hearken.plans.context import MONTH_PARTITION, JobContext, Lookups
-from hearken.plans.store import PartitionedTable
+from hearken.plans.merges import MergedRows
+from hearken.plans.store import PartitionedTable, materialise
 from hearken.session import ensure_checkpoint_dir
 
 L, I, D = T.LongType(), T.IntegerType(), T.DateType()
@@ -120,37 +119,24 @@ class MonthlyEngagementStore:
         return self.ctx.write(lg.tier_counts(self.tiers.read()), self.chart_name)
 
 
-def _month_start(t: dt.datetime, back: int) -> dt.datetime:
-    m = t.year * 12 + (t.month - 1) - back
-    return dt.datetime(m // 12, m % 12 + 1, 1)
-
-
-def _ntz(t: dt.datetime):
-    """A local-clock timestamp literal, independent of the session time zone."""
-    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-
-
-def incremental_month_refresh(ctx: JobContext, replay_months: int = 3) -> DataFrame:
-    """Load the call log as it stood ``replay_months`` months before its latest
-    update, then fold in each later month of updates; returns hmlmonth.
+def incremental_month_refresh(ctx: JobContext) -> DataFrame:
+    """Bring the monthly tables up to date with call rows not seen before; returns hmlmonth.
 
-    The later updates include late rows for old months, so the replay
-    exercises exactly what a weekly refresh meets.  The result equals a full
-    rebuild over all calls.
+    The first run loads everything.  Later runs fold in new rows, replacing only the calendar
+    months they touch, whatever their timestamps; without new rows only the chart is written.
+    The tables lie in the warehouse folder ``by_month``, apart from those of full rebuilds.
+    The result equals a full rebuild over all calls.
     """
     calls = ctx.sources.campaign
-    store = MonthlyEngagementStore(ctx, ctx.write_lookups())
-    last = calls.agg(F.max("updated_on")).first()[0]
-    if last is None:
-        store.load(calls)
-        return store.tiers.read()
-    bounds = [_month_start(last, back) for back in range(replay_months - 1, -1, -1)]
-    upd = F.col("updated_on")
-    store.load(calls.where(upd.isNull() | (upd < _ntz(bounds[0]))), chart=False)
-    for i, lo in enumerate(bounds):
-        cond = upd >= _ntz(lo)
-        if i + 1 < len(bounds):
-            cond = cond & (upd < _ntz(bounds[i + 1]))
-        store.apply(calls.where(cond), chart=False)
+    store = MonthlyEngagementStore(ctx, ctx.lookups, prefix="by_month/")
+    merged = MergedRows(ctx.warehouse, store.fact.name, ctx.sources.path("campaign"), ["id", "updated_on"])
+    if merged.started():
+        new = materialise(merged.new(calls))
+        if not new.isEmpty():
+            store.apply(new, chart=False)
+            merged.record(new)
+    else:
+        store.load(calls, chart=False)
+        merged.record(calls, first=True)
     store.refresh_chart()
     return store.tiers.read()

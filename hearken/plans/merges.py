@@ -9,14 +9,14 @@ order-free: replaying a batch changes nothing, and any split of the rows
 into batches ends at the same table.
 
 ``replay`` feeds a table's rows in time-ordered batches, which is how a
-backfill brings a fresh table up to date.
+backfill brings a fresh table up to date; ``MergedRows`` remembers what a
+table holds, so later runs merge only new rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from hearken.operators.merge import CALL_COLUMNS, merge_earliest, merge_latest
 from hearken.plans.context import CURRENT_CALLS, PROGRAM_STARTS, JobContext
-from hearken.plans.store import BUCKET, PartitionedTable, with_bucket
+from hearken.plans.store import BUCKET, PartitionedTable, materialise, with_bucket
 from hearken.sources.catalog import SOURCE_SCHEMAS
 from hearken.sources.warehouse import Warehouse
 
@@ -78,24 +78,16 @@ def _ntz(t: dt.datetime):
     return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
-@dataclass
-class Batch:
-    rows: DataFrame
-    end: dt.datetime
-    closed: bool  # no later row can fall in this batch's window
-
-
-def batches(rows: DataFrame, time_column: str, months: int = 6) -> Iterator[Batch]:
-    """The rows in windows of ``months`` calendar months of ``time_column``, in order.
+def replay(rows: DataFrame, time_column: str, months: int = 6) -> Iterator[DataFrame]:
+    """The rows in batches of ``months`` calendar months of ``time_column``, in order.
 
-    Rows with a NULL time come with the first window.  A window is closed
-    when rows later than its end have been seen; the last one stays open.
-    Only the range of the column is brought to the driver.
+    Rows with a NULL time come with the first batch.  Only the range of the column is
+    brought to the driver.
     """
     lo, hi = rows.agg(F.min(time_column), F.max(time_column)).first()
     t = F.col(time_column)
     if lo is None:
-        yield Batch(rows, dt.datetime.max, False)
+        yield rows
         return
     start = dt.datetime(lo.year, lo.month, 1)
     first = True
@@ -103,82 +95,68 @@ def batches(rows: DataFrame, time_column: str, months: int = 6) -> Iterator[Batc
         m = start.year * 12 + start.month - 1 + months
         end = dt.datetime(m // 12, m % 12 + 1, 1)
         cond = (t >= _ntz(start)) & (t < _ntz(end))
-        yield Batch(rows.where(cond | t.isNull()) if first else rows.where(cond), end, end <= hi)
+        yield rows.where(cond | t.isNull()) if first else rows.where(cond)
         first, start = False, end
 
 
-def replay(rows: DataFrame, time_column: str, months: int = 6) -> Iterator[DataFrame]:
-    """Just the rows of ``batches``."""
-    for batch in batches(rows, time_column, months):
-        yield batch.rows
-
-
-class MergeProgress:
-    """The closed windows already merged into a table, and from which source.
+class MergedRows:
+    """Which source rows a maintained table already holds, by key.
 
-    Kept as a small table beside the merged one; a run skips recorded windows
-    and so resumes after the last merged batch.  A different source starts
-    the table afresh.
+    Kept as a table beside the maintained one.  A run merges only rows that are not listed,
+    however old their timestamps, and lists them afterwards; merges are idempotent, so a run
+    that stops in between repeats its last batch.  A different source starts afresh.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str):
+    def __init__(self, warehouse: Warehouse, table: str, source: str, keys: Sequence[str]):
         self.warehouse = warehouse
-        self.name = f"{table}_merged_batches"
+        self.name = f"{table}_merged_rows"
+        self.source = source
+        self.keys = list(keys)
 
-    def _rows(self) -> list:
+    def started(self) -> bool:
+        """Whether the maintained table was filled from this source."""
         if not self.warehouse.exists(self.name):
-            return []
-        return self.warehouse.read(self.name).collect()
-
-    def merged(self, source: str) -> set | None:
-        """Window ends merged from ``source``; None when the table holds another source."""
-        rows = self._rows()
-        if any(r["source"] != source for r in rows):
-            return None
-        return {r["batch_end"] for r in rows}
-
-    def record(self, source: str, end: dt.datetime) -> None:
-        row = self.warehouse.spark.createDataFrame(
-            [(source, end.strftime("%Y-%m-%d %H:%M:%S"))], "source string, batch_end string")
-        self.warehouse.append(row.select(
-            "source", F.col("batch_end").cast("timestamp_ntz").alias("batch_end")), self.name)
-
-    def reset(self) -> None:
-        if self.warehouse.exists(self.name):
-            self.warehouse.overwrite(self._empty(), self.name)
-
-    def _empty(self) -> DataFrame:
-        return self.warehouse.spark.createDataFrame([], "source string, batch_end timestamp_ntz")
-
-
-def _merge_batches(store, progress: MergeProgress, source: str, rows: DataFrame,
-                   time_column: str, months: int) -> None:
-    done = progress.merged(source)
-    if done is None or not store.table.exists() or not store.table.has_layout():
+            return False
+        row = self.warehouse.read(self.name).select("source").first()
+        return row is not None and row["source"] == self.source
+
+    def new(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.warehouse.read(self.name), self.keys, "left_anti").select(*rows.columns)
+
+    def record(self, rows: DataFrame, first: bool = False) -> None:
+        listed = rows.select(*self.keys, F.lit(self.source).alias("source"))
+        if first:
+            self.warehouse.overwrite(listed, self.name)
+        else:
+            self.warehouse.append(listed, self.name)
+
+
+def _merge_new(store, merged: MergedRows, rows: DataFrame, time_column: str, months: int) -> None:
+    if not merged.started() or not store.table.exists():
         store.table.overwrite(store.table.spark.createDataFrame([], store.table.schema))
-        progress.reset()
-        done = set()
-    for batch in batches(rows, time_column, months):
-        if batch.closed and batch.end in done:
-            continue
-        store.merge(batch.rows)
-        if batch.closed:
-            progress.record(source, batch.end)
+        merged.record(rows.limit(0), first=True)
+    else:
+        rows = materialise(merged.new(rows))
+    if rows.isEmpty():
+        return
+    for batch in replay(rows, time_column, months):
+        store.merge(batch)
+        merged.record(batch)
 
 
 def call_fact_upsert(ctx: JobContext, months: int = 6) -> DataFrame:
     """Brings the current-call table up to date from the call log, in updated_on
-    batches, resuming after the last merged batch."""
+    batches; only rows that were not merged before are merged."""
     store = CurrentCalls(ctx.warehouse)
-    _merge_batches(store, MergeProgress(ctx.warehouse, store.table.name),
-                   ctx.sources.path("campaign"), ctx.sources.campaign, "updated_on", months)
+    merged = MergedRows(ctx.warehouse, store.table.name, ctx.sources.path("campaign"), ["id", "updated_on"])
+    _merge_new(store, merged, ctx.sources.campaign, "updated_on", months)
     return store.read()
 
 
 def program_starts_merge(ctx: JobContext, months: int = 6) -> DataFrame:
-    """Brings program_experience up to date from enrolment rows, in recording
-    order, resuming after the last merged batch."""
-    store = ProgramStarts(ctx.warehouse)
-    _merge_batches(store, MergeProgress(ctx.warehouse, store.table.name),
-                   ctx.sources.path("experience"), ctx.sources.experience, "created_on", months)
-    return store.read()
+    """Keeps the earliest starts current from new enrolment rows and publishes
+    them as program_experience."""
+    store = ProgramStarts(ctx.warehouse, PROGRAM_STARTS + "_by_key")
+    merged = MergedRows(ctx.warehouse, store.table.name, ctx.sources.path("experience"), ["id"])
+    _merge_new(store, merged, ctx.sources.experience, "created_on", months)
+    return ctx.write(store.read(), PROGRAM_STARTS)

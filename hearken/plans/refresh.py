@@ -17,6 +17,8 @@ from hearken.plans.context import MONTH_PARTITION, JobContext, Lookups
 from hearken.operators.sqlparts import LOOKUP_CTES
 from hearken.sources.catalog import SOURCE_TABLES
 
+LOOKUPS = (names.USER_CHANNELS, names.PROGRAM_LENGTHS, names.PROGRAM_STARTS)
+
 
 def engagement_tables(ctx: JobContext, lookups: Lookups) -> dict[str, DataFrame]:
     """Builds and writes mainfact, aggmonth, hmlmonth and year2020hml from lookups."""
@@ -35,7 +37,9 @@ def engagement_tables(ctx: JobContext, lookups: Lookups) -> dict[str, DataFrame]
 def engagement_warehouse_refresh(ctx: JobContext) -> DataFrame:
     """Weekly full rebuild: lookups, engagement fact, monthly totals, tiers, chart."""
     ctx.sources.validate()
-    return engagement_tables(ctx, ctx.write_lookups())["year2020hml"]
+    chart = engagement_tables(ctx, ctx.write_lookups())["year2020hml"]
+    ctx.drop_steps(*LOOKUPS, names.LISTENING_FACT, names.MONTHLY_LISTENING, names.ENGAGEMENT_TIERS)
+    return chart
 
 
 def lesson_tables(ctx: JobContext, lookups: Lookups) -> dict[str, DataFrame]:
@@ -54,7 +58,10 @@ def lesson_tables(ctx: JobContext, lookups: Lookups) -> dict[str, DataFrame]:
 def lesson_pace_refresh(ctx: JobContext) -> DataFrame:
     """Full rebuild of the lesson-pace warehouse; returns the pace tiers."""
     ctx.sources.validate()
-    return lesson_tables(ctx, ctx.write_lookups())["hmlfact"]
+    pace = lesson_tables(ctx, ctx.write_lookups())["hmlfact"]
+    ctx.drop_steps(*LOOKUPS, names.COMPLETED_CALL_FACT, names.CALL_FACT_MONTHS,
+                   names.PROGRAM_MONTH_TOTALS, names.CUMULATIVE_PROGRESS)
+    return pace
 
 
 def lookup_tables_refresh(ctx: JobContext) -> DataFrame:

@@ -26,7 +26,7 @@ from hearken.sources.warehouse import Warehouse
 BUCKET = "bucket"
 
 
-def _materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and read it from there."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -111,7 +111,7 @@ class PartitionedTable:
         rows = self.read_parts(values) if values is not None else self.read()
         arranged = (rows.repartition(self.partition_column) if self.cluster
                     else self.warehouse.clustered(rows, [self.partition_column]))
-        arranged = _materialise(arranged)
+        arranged = materialise(arranged)
         self.warehouse.replace_partitions(arranged, self.name, [self.partition_column],
                                           clustered=arranged)
 
@@ -129,7 +129,7 @@ class PartitionedTable:
         old = self.read_parts(values)
         parts = split_by_batch_keys(old, batch, keys) if keys and self.exists() else None
         if parts is None:
-            merged = _materialise(merge(old, batch).select(*self.schema.names))
+            merged = materialise(merge(old, batch).select(*self.schema.names))
             if self.exists():
                 self.replace(merged)
             else:
@@ -139,7 +139,7 @@ class PartitionedTable:
         # only the (small) merged rows move; one task per partition value
         merged = (merge(touched, batch).select(*self.schema.names)
                   .repartition(self.partition_column))
-        rows = _materialise(untouched.select(*self.schema.names).unionByName(merged))
+        rows = materialise(untouched.select(*self.schema.names).unionByName(merged))
         self.warehouse.replace_partitions(rows, self.name, [self.partition_column],
                                           clustered=rows)
         return values

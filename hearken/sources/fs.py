@@ -32,3 +32,18 @@ def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
     if status is None or not status.isFile():
         return None
     return int(status.getModificationTime()), int(status.getLen())
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder; False if ``source`` is gone or ``target`` is there."""
+    jvm = spark.sparkContext._jvm
+    jsource, jtarget = (jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    fs = jsource.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(jtarget.getParent())
+    return bool(fs.exists(jsource) and not fs.exists(jtarget) and fs.rename(jsource, jtarget))

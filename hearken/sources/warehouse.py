@@ -14,6 +14,7 @@ shared file system.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,23 @@ class Warehouse:
         writer.parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
+    def publish(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> None:
+        """Replace table ``name`` by a finished copy of ``df``, which is a stored table.
+
+        The copy is written aside and moved into place, so jobs that publish one table
+        at the same time don't touch each other's files, and the last one wins.
+        """
+        aside = f"_publishing/{uuid.uuid4().hex}"
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(self.path(f"{aside}/new"))
+        for turn in range(100):
+            if fs.move(self.spark, self.path(f"{aside}/new"), self.path(name)):
+                break
+            fs.move(self.spark, self.path(name), self.path(f"{aside}/old-{turn}"))
+        else:
+            raise RuntimeError(f"table {name!r} is replaced by others all the time")
+        fs.delete(self.spark, self.path(aside))
+
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str],
                            clustered: DataFrame | None = None) -> DataFrame:
         """Replace only the partitions of ``name`` that ``df`` has rows for.

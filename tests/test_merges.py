@@ -80,20 +80,73 @@ def test_incremental_store_equals_full_rebuild(spark, small_dir, calls, tmp_path
     assert rows(ctx.warehouse.read(store.chart_name)) == rows(lg.tier_counts(full))
 
 
-def test_backfill_resumes_and_survives_a_flat_rebuild(spark, small_dir, tmp_path):
+def grow(spark, source_dir, folder, table, part):
+    """Write the source tables to ``folder``, of ``table`` only the rows of ``part``."""
+    for name in ("channel", "partner", "programseq", "content", "users", "experience", "campaign"):
+        rows_of = spark.read.parquet(f"{source_dir}/{name}.parquet")
+        if name == table:
+            rows_of = rows_of.where(part)
+        rows_of.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+@pytest.mark.parametrize("table", ["campaign", "experience"])
+def test_late_rows_with_old_timestamps_are_merged(spark, small_dir, tmp_path, table):
     from hearken.plans import merges
-    from hearken.plans.context import PROGRAM_STARTS
 
-    ctx = JobContext.open(spark, small_dir, str(tmp_path / "wh"))
-    want = rows(dims.program_starts(ctx.sources.experience))
-    assert rows(merges.program_starts_merge(ctx, months=3)) == want
-    progress = merges.MergeProgress(ctx.warehouse, PROGRAM_STARTS)
-    recorded = progress.merged(ctx.sources.path("experience"))
-    assert recorded
-    assert rows(merges.program_starts_merge(ctx, months=3)) == want  # resumes: nothing new
-    assert progress.merged(ctx.sources.path("experience")) == recorded
-    ctx.write(ctx.lookups.program_starts, PROGRAM_STARTS)  # a full rebuild writes it flat
-    assert rows(merges.program_starts_merge(ctx, months=3)) == want
+    job = {"campaign": merges.call_fact_upsert, "experience": merges.program_starts_merge}[table]
+    want = {"campaign": latest_versions, "experience": dims.program_starts}[table]
+    folder, root = str(tmp_path / "sources"), str(tmp_path / "wh")
+    for part in ("id % 2 = 0", "true", "true"):  # the last run brings nothing new
+        grow(spark, small_dir, folder, table, part)
+        ctx = JobContext.open(spark, folder, root)
+        got = job(ctx)
+        assert rows(got) == rows(want(getattr(ctx.sources, table)))
+    if table == "experience":
+        assert ctx.warehouse.read("program_experience").columns == ["user_id", "program_id", "prog_start"]
+
+
+def test_incremental_refresh_touches_only_months_with_new_calls(spark, small_dir, tmp_path):
+    import glob
+
+    from hearken.plans.incremental import incremental_month_refresh
+
+    folder, root = str(tmp_path / "sources"), str(tmp_path / "wh")
+    files = lambda: {t: set(glob.glob(f"{root}/by_month/{t}/*/*.parquet")) for t in ("mainfact", "aggmonth", "hmlmonth")}
+    old_month = "NOT (year(deploy_datetime) = 2019 AND month(deploy_datetime) = 3) OR deploy_datetime IS NULL"
+    seen = []
+    for part in (old_month, "true", "true"):
+        grow(spark, small_dir, folder, "campaign", part)
+        ctx = JobContext.open(spark, folder, root)
+        full = lg.engagement_tiers(lg.monthly_listening(ctx.listening_fact()))
+        assert rows(incremental_month_refresh(ctx)) == rows(full)
+        seen.append(files())
+    assert seen[1] == seen[2]
+    for table, before in seen[0].items():
+        changed = {path.split("/")[-2] for path in before ^ seen[1][table]}
+        assert len(changed) == 1, changed
+
+
+def test_jobs_share_a_warehouse_at_the_same_time(spark, small_dir, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from hearken.operators import lessons as ls
+    from hearken.plans import refresh
+    from hearken.plans.context import PROGRAM_LENGTHS
+
+    root = str(tmp_path / "wh")
+    ctx = lambda: JobContext.open(spark, small_dir, root)
+    lengths = lambda: [rows((c := ctx()).write(c.lookups.program_lengths, PROGRAM_LENGTHS)) for _ in range(6)]
+    with ThreadPoolExecutor(3) as pool:
+        pace = pool.submit(lambda: rows(refresh.lesson_pace_refresh(ctx())))
+        chart = pool.submit(lambda: rows(refresh.engagement_warehouse_refresh(ctx())))
+        many = pool.submit(lengths)
+    want = ctx()
+    assert all(r == rows(want.lookups.program_lengths) for r in many.result())
+    fact = ls.completed_call_fact(want.sources.campaign, want.sources.programseq, want.enrolled())
+    progress = ls.cumulative_progress(ls.program_month_totals(ls.call_fact_months(fact)))
+    assert pace.result() == rows(ls.pace_tiers(progress))
+    assert chart.result() == rows(lg.tier_counts(lg.engagement_tiers(lg.monthly_listening(want.listening_fact()))))
+    assert rows(want.warehouse.read(PROGRAM_LENGTHS)) == rows(want.lookups.program_lengths)
 
 
 def test_call_backfill_is_repeatable(spark, small_dir, calls, tmp_path):
@@ -112,8 +165,8 @@ def test_backfill_restarts_when_its_table_is_gone(spark, small_dir, calls, tmp_p
     ctx = JobContext.open(spark, small_dir, str(tmp_path / "wh"))
     want = rows(latest_versions(calls))
     assert rows(merges.call_fact_upsert(ctx, months=12)) == want
-    import shutil
-    shutil.rmtree(ctx.warehouse.path(CURRENT_CALLS))  # the test's own scratch table
+    from hearken.sources import fs
+    fs.delete(spark, ctx.warehouse.path(CURRENT_CALLS))  # the test's own scratch table
     assert rows(merges.call_fact_upsert(ctx, months=12)) == want
 
 
