@@ -125,7 +125,9 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
         found = part if found is None else found.unionAll(part)
     if found is None:
         found = spark.createDataFrame([], "query long, code long, distance int")
-    near = found.join(ids, "code")
+    # Each task returns its own nearest codes; ids are looked up for the nearest of all only.
+    closest = F.rank().over(Window.partitionBy("query").orderBy("distance"))
+    near = found.withColumn("closest", closest).where(F.col("closest") <= k).join(ids, "code")
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))
     answers = near.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "rank", "id", "distance")
     return queries.select(F.col("id").alias("query_id"), F.col("code").alias("query")).join(answers, "query").select(
