@@ -34,9 +34,9 @@ def frequent_pieces(docs: DataFrame, how_many: int = FREQUENT_PIECES,
              .where("piece != ''").withColumn("task", F.spark_partition_id()))
     by_task = words.groupBy((F.col("task") / SKETCHES_PER_TASK).cast("int").alias("tasks")).agg(
         F.expr(f"approx_top_k_accumulate(piece, {tracked})").alias("sketch"))
-    found = by_task.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")).select(
+    found = by_task.groupBy(F.lit(1)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")).select(
         F.expr(f"approx_top_k_estimate(sketch, {how_many})").alias("top")).first()
-    return [row["item"] for row in found["top"] or ()]
+    return [row["item"] for row in (found["top"] if found else ())]
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
