@@ -62,42 +62,33 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 # A key is hot when it holds more rows than a task should handle alone.  Hot
 # keys are found with one aggregation over the key columns (combined
-# map-side), and at most MAX_HOT_KEYS of them -- the largest -- are split, so
-# the set that is broadcast has a fixed bound whatever the data size.  Each
-# hot key is cut into about rows / HOT_KEY_ROWS salted parts, so no task of
-# the join holds much more than HOT_KEY_ROWS rows of one key.
+# map-side).  Each is cut into about rows / HOT_KEY_ROWS salted parts, so no
+# task of the join holds much more than HOT_KEY_ROWS rows of one key.  There
+# are fewer hot keys than rows(big) / HOT_KEY_ROWS: at most 500,000 in a
+# trillion rows, small enough to broadcast.
 HOT_KEY_ROWS = 2_000_000
-MAX_HOT_KEYS = 10_000
 _SALTS, _SALT = "_salts", "_salt"
 
 
-def hot_keys(big: DataFrame, keys: list[str], hot_rows: int = HOT_KEY_ROWS,
-             max_hot: int = MAX_HOT_KEYS) -> DataFrame:
-    """The (at most ``max_hot``) keys of ``big`` holding more than ``hot_rows`` rows,
-    each with the number of parts (``_salts``) to cut it into.
-
-    The order is total (ties broken by the keys), so every evaluation -- the
-    two sides of a join, or a recomputed stage -- selects the same keys.
+def hot_keys(big: DataFrame, keys: list[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """All keys of ``big`` holding more than ``hot_rows`` rows, each with the number
+    of parts (``_salts``) to cut it into.
     """
     counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     return (counts.where(F.col("_rows") > hot_rows)
-            .orderBy(F.col("_rows").desc(), *[F.col(k).asc_nulls_first() for k in keys])
-            .limit(max_hot)
             .select(*keys, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias(_SALTS)))
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str],
-                hot_rows: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+                hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Inner equi-join of a large, possibly skewed side with a keyed dimension.
 
     Rows of a hot key are spread over its parts by a hash of the whole row
     (deterministic, so retried tasks place rows the same way); the
     dimension's rows for that key are repeated once per part.  Other keys
-    join as usual.  The repeated rows number at most
-    ``rows(big) / hot_rows + max_hot``.  The result equals
-    ``big.join(small, keys)``.
+    join as usual.  The result equals ``big.join(small, keys)``.
     """
-    hot = F.broadcast(hot_keys(big, keys, hot_rows, max_hot))
+    hot = F.broadcast(hot_keys(big, keys, hot_rows))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     salted_big = (big.join(hot, keys, "left")
                   .withColumn(_SALT, F.when(F.col(_SALTS).isNotNull(),

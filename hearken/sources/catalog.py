@@ -120,12 +120,13 @@ def read_source(spark: SparkSession, root: str, name: str, strict: bool = False)
 def declare(raw: DataFrame, name: str, strict: bool = False) -> DataFrame:
     """Check ``raw`` against the declared schema of ``name`` and select it typed."""
     present = check_schema(name, raw.schema, strict=strict)
+    types = {f.name.lower(): f.dataType for f in raw.schema.fields}
     cols = []
     for f in SOURCE_SCHEMAS[name].fields:
         if f.name in present:
             c = F.col(f.name)
-            stored = raw.schema[f.name].dataType
-            cols.append(c if stored == f.dataType else c.cast(f.dataType).alias(f.name))
+            stored = types[f.name.lower()]
+            cols.append((c if stored == f.dataType else c.cast(f.dataType)).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return raw.select(*cols)

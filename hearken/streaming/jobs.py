@@ -30,14 +30,7 @@ from pyspark.sql import types as T
 from hearken.functions.calendar import month_index
 from hearken.operators.lessons import COMPLETED
 from hearken.operators.merge import replace_by_key
-from hearken.plans.context import (
-    MONTH_PARTITION,
-    PROGRAM_LENGTHS,
-    PROGRAM_STARTS,
-    USER_CHANNELS,
-    JobContext,
-    Lookups,
-)
+from hearken.plans.context import MONTH_PARTITION, JobContext
 from hearken.plans.incremental import MonthlyEngagementStore
 from hearken.plans.merges import CurrentCalls
 from hearken.plans.store import BUCKET, PartitionedTable, with_bucket
@@ -227,22 +220,21 @@ def active_listeners(run: StreamRun) -> DataFrame:
 def monthly_engagement(run: StreamRun, ctx: JobContext) -> MonthlyEngagementStore:
     """Maintains mainfact, aggmonth, hmlmonth and the tier chart as calls arrive.
 
-    Late calls update their own month; nothing is dropped.  The lookups are
-    written when the stream starts for the first time and every micro-batch,
-    across restarts, reads those same rows.
+    Late calls update their own month.  The lookups are written anew when a run
+    starts, so calls of enrolments made since the last run count, and every
+    micro-batch of the run reads those same rows.  A run that ends refreshes the
+    chart once, at its end; one that keeps running, after every micro-batch.
     """
     sink_ctx = JobContext(ctx.spark, ctx.sources, run.sink)
-    names = (USER_CHANNELS, PROGRAM_LENGTHS, PROGRAM_STARTS)
-    if all(run.sink.exists(n) for n in names):
-        lookups = Lookups(*(run.sink.read(n) for n in names))
-    else:
-        lookups = sink_ctx.write_lookups()
-    store = MonthlyEngagementStore(sink_ctx, lookups)
+    store = MonthlyEngagementStore(sink_ctx, sink_ctx.write_lookups())
+    keeps_running = bool(run.trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch)
+        store.apply(batch, chart=keeps_running)
 
     run.start(run.stream().writeStream.foreachBatch(write))
     if not store.tiers.exists():
-        store.load(run.spark.createDataFrame([], SOURCE_SCHEMAS["campaign"]))
+        store.load(run.spark.createDataFrame([], SOURCE_SCHEMAS["campaign"]), chart=False)
+    if not keeps_running:
+        store.refresh_chart()
     return store
