@@ -4,9 +4,10 @@ Two permutations give all coordinates of a signature: the first scatters the shi
 second, shifted by one place per coordinate, ranks them.  Bands of coordinates put similar
 texts into common buckets.  Texts with equal shingle sets are one class and stand there once.
 
-A bucket is not expanded into pairs: its members are compared with one of them, the links
-found join texts into components, and only members still apart are compared again.  The work
-ends when every two texts of a bucket are in one component or were compared on full sets.
+A bucket is not expanded into pairs: its members are compared with one of them, and the links
+found join texts into components.  Texts still apart from others of their bucket are compared
+wherever their rarest shingles don't rule out enough similarity.  So every two texts of a bucket
+end in one component, were compared on full sets, or cannot be similar.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearken.llm.shingles import BASE, mix, shingle_set
@@ -23,9 +24,8 @@ from hearken.llm.stages import Steps
 WORDS, SIMILARITY = 5, 75  # per cent
 #: Two texts at the least similarity share no bucket with a probability of (1 - 0.75**6)**50, one in 18,000.
 BANDS, ROWS = 50, 6
-#: A bucket with more components than this holds texts that share a passage, not most of their
-#: words.  There, texts must share a second band to be compared; similar ones share nine on average.
-WIDE = 32
+#: Numbers that shingles are counted under to tell rare from common ones.
+SLOTS = 1 << 20
 #: Signature cells computed at once.
 CELLS = 1 << 17
 
@@ -96,6 +96,64 @@ def linked(pairs: DataFrame, texts: DataFrame, words: int, similarity: int) -> D
             .mapInArrow(confirmed, "a long, b long"))
 
 
+def rare_shingles(texts: DataFrame, words: int, similarity: int) -> DataFrame:
+    """The rarest shingles of each text: ``id``, ``shingle``, its ``place`` from 0 and the set's ``size``.
+
+    All texts order their shingles alike, by how many fall on the same slot.  Two texts that are
+    similar enough have one of the listed shingles in common.  Shingles alone on their slot are
+    in one text only; they take a place but are left out.
+    """
+    slots = lambda shingles: (shingles % np.uint64(SLOTS)).astype(np.int64)
+
+    def counted(batches):
+        counts = np.zeros(SLOTS, dtype=np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                np.add.at(counts, slots(shingle_set(text.as_py(), words)), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
+
+    table = texts.mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(SLOTS, dtype=np.int64)
+    totals[table["slot"].to_numpy()] = table["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(totals)
+
+    def listed(batches):
+        for batch in batches:
+            found, places, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+            for text in batch.column("text"):
+                shingles = shingle_set(text.as_py(), words)
+                counts = shared.value[slots(shingles)]
+                first = np.lexsort((shingles, counts))[:(100 - similarity) * len(shingles) // 100 + 1]
+                places.append(np.flatnonzero(counts[first] > 1))
+                found.append(shingles[first[places[-1]]])
+                sizes.append(len(shingles))
+            repeats = [len(p) for p in places[1:]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch.column("id").to_numpy(), repeats)),
+                 pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(places)),
+                 pa.array(np.repeat(np.array(sizes, dtype=np.int64), repeats))],
+                names=["id", "shingle", "place", "size"])
+
+    return texts.select("id", "text").mapInArrow(listed, "id long, shingle long, place long, size long")
+
+
+def possible_pairs(rare: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) from different components that may be similar, by their ``rare_shingles``.
+
+    Texts have no more shingles in common than either has from the first common one on.  In the
+    smaller set this one comes early, so that only few of its rare shingles are looked up.
+    """
+    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("id", "place", "size", "component")]
+    early = rare.where((100 + similarity) * (F.col("size") - F.col("place")) >= 2 * similarity * F.col("size"))
+    common = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    a, b = early.select(F.col("shingle").alias("of_a"), *side("a")), rare.select("shingle", *side("b"))
+    return a.join(b, (F.col("of_a") == F.col("shingle")) & (F.col("component_a") != F.col("component_b"))
+                  & (F.struct("size_a", "id_a") < F.struct("size_b", "id_b"))
+                  & ((100 + similarity) * common >= similarity * (F.col("size_a") + F.col("size_b")))
+                  ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
 def join_components(steps: Steps, labels: DataFrame, links: DataFrame, name: str) -> DataFrame:
     """Give all texts that ``links`` (a, b) connect, directly or not, their least label.
 
@@ -148,36 +206,17 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int =
     pairs = members.join(firsts, "bucket").where("id != a").select("a", F.col("id").alias("b")).distinct()
     links = steps.write(linked(pairs, texts, words, similarity), "links")
     labels = join_components(steps, labels, links, "components")
-    rest = members.join(firsts.where("size > 2"), "bucket").where("id != a").select(
-        "bucket", "id", F.lit(False).alias("fine"))
-    for turn in range(1000):
-        # What is left: members of buckets that still hold several components.
-        apart = rest.join(labels, "id")
-        parts = apart.groupBy("bucket", "component").agg(F.count("id").alias("size"))
-        mixed = parts.groupBy("bucket").agg(
-            F.max(F.struct("size", "component"))["component"].alias("largest"), F.count("size").alias("parts"))
-        rest = steps.write(apart.join(mixed.where("parts > 1"), "bucket"), f"rest-{turn}")
-        if rest.isEmpty():
-            break
-        wide = (F.col("parts") > WIDE) & ~F.col("fine")
-        if not rest.where(wide).isEmpty():
-            finer = (rest.where(wide).join(keys, "id").select("bucket", "id", F.explode("keys").alias("key"))
-                     .where("key != bucket").select(F.xxhash64("bucket", "key").alias("bucket"), "id",
-                                                    F.lit(True).alias("fine")))
-            rest = rest.where(~wide).select("bucket", "id", "fine").unionAll(finer)
-            continue
-        # Members outside a bucket's largest component are compared with all other components.
-        order = Window.partitionBy("bucket").orderBy("id")
-        chosen = steps.write(rest.where("component != largest").withColumn("place", F.row_number().over(order))
-                             .where(F.col("place") <= 4**turn)
-                             .select("bucket", F.col("id").alias("one"), F.col("component").alias("its")),
-                             f"chosen-{turn}")
-        pairs = (rest.join(chosen, "bucket").where("component != its")
-                 .select(F.least("id", "one").alias("a"), F.greatest("id", "one").alias("b")).distinct())
-        links = steps.write(linked(pairs, texts, words, similarity), f"links-{turn}")
-        labels = join_components(steps, labels, links, f"components-{turn}")
-        rest = rest.join(chosen.select("bucket", F.col("one").alias("id")), ["bucket", "id"], "left_anti").select(
-            "bucket", "id", "fine")
+
+    # What is left: members of buckets that still hold several components.
+    rest = members.join(firsts.where("size > 2"), "bucket").join(labels, "id").select("bucket", "id", "component")
+    mixed = rest.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("last"))
+    apart = steps.write(rest.join(mixed.where("least != last"), "bucket", "left_semi")
+                        .select("id", "component").distinct(), "apart")
+    if not apart.isEmpty():
+        rare = rare_shingles(texts.withColumnRenamed("doc_id", "id").join(apart, "id", "left_semi"), words, similarity)
+        rare = steps.write(rare.join(apart, "id"), "rare")
+        links = steps.write(linked(possible_pairs(rare, similarity), texts, words, similarity), "late-links")
+        labels = join_components(steps, labels, links, "late-components")
 
     component = classes.join(labels, "id").select("digest", "component")
     return signed.join(component, "digest", "left").select(

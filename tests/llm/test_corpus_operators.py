@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -23,6 +24,7 @@ from hearken.llm import (
     url_reputation,
 )
 from hearken.llm.main_text import extract_main_text, main_text
+from hearken.llm.shingles import shingle_set
 
 SCHEMA = "doc_id long, text string, n_lines string, source string"
 ODD = [None, "", " ", "one", "a  b \n c\td", "don't x's <|endoftext|> \x01 y.", "é É ñ 𝔘 ٣٤ 1234", "ha ha ha\n\n", "x" * 300]
@@ -150,6 +152,26 @@ def test_near_duplicates_match_brute_force(spark, docs, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_similar_texts_meet_in_a_crowded_bucket(spark):
+    """Two texts of similarity 0.75 share one bucket only, with many others that hold the same passage."""
+    def keys(text):
+        shingles = shingle_set(text)
+        return set(near_duplicates.band_keys(near_duplicates.signature(
+            shingles, near_duplicates.BANDS * near_duplicates.ROWS), near_duplicates.BANDS).tolist())
+
+    for seed in range(100_000):
+        passage = words(f"passage {seed}", 154)
+        pair = [f"{passage} {words(f'{end} {seed}', 25)}" for end in "ab"]
+        common = keys(pair[0]) & keys(pair[1])
+        if len(common) == 1:
+            break
+    crowd = (f"{passage} {words(n, 60)}" for n in range(100_000))
+    crowd = list(islice((text for text in crowd if common <= keys(text)), 40))
+    table = spark.createDataFrame(list(enumerate([*crowd, *pair])), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(table).collect()}
+    assert got == {i: min(i, 40) for i in range(42)}
+
+
 def test_reordered_benchmark_passages_are_found(spark, docs):
     item = words(20, 40).split()
     moved = " ".join([*words(21, 50).split(), *item[20:], "between", *item[:20], *words(22, 50).split()])
