@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearken.llm.benchmark_leaks import find_benchmark_leaks
-from hearken.llm.near_duplicates import group_near_duplicates
+from hearken.llm.near_duplicates import drop_near_duplicates
 from hearken.llm.packing import pack_documents
 from hearken.llm.shared_lines import drop_shared_lines
 from hearken.llm.stages import Steps
@@ -34,8 +34,7 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each group of near-duplicates."""
-    copies = group_near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return drop_near_duplicates(docs)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

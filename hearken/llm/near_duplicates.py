@@ -64,7 +64,7 @@ def signatures(docs: DataFrame, words: int = WORDS, bands: int = BANDS, rows: in
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), words)
                 sizes.append(len(shingles))
-                digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
+                digests.append(set_digest(shingles))
                 keys.append(band_keys(signature(shingles, bands * rows), bands) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
@@ -74,34 +74,50 @@ def signatures(docs: DataFrame, words: int = WORDS, bands: int = BANDS, rows: in
         signed, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
-def linked(pairs: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
-    """Those ``pairs`` (a, b) whose full shingle sets are similar enough.
+def set_digest(shingles: np.ndarray) -> bytes | None:
+    """Equal for equal sets; an empty set has none."""
+    return xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
 
-    Rows arrive sorted by ``a``, so each text ``a`` is cut into shingles once per task.
+
+def linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
+    """Those ``pairs`` (a, b) of ``classes`` whose full shingle sets are similar enough.
+
+    Rows of one text ``a`` arrive together, so it is cut into shingles once per task.  Texts
+    are found by ``doc_id``; where several have the same one, the digest tells which is meant.
     """
     def confirmed(batches):
         last, own = None, None
         for batch in batches:
             keep = []
-            for a, text_a, text_b in zip(*(batch.column(c) for c in ("a", "text_a", "text_b")), strict=True):
+            columns = (batch.column(c) for c in ("a", "text_a", "digest_a", "text_b", "digest_b"))
+            for a, text_a, digest_a, text_b, digest_b in zip(*columns, strict=True):
                 if a != last:
                     last, own = a, shingle_set(text_a.as_py(), words)
+                    if set_digest(own) != digest_a.as_py():
+                        last = None
                 other = shingle_set(text_b.as_py(), words)
+                if last is None or set_digest(other) != digest_b.as_py():
+                    keep.append(False)
+                    continue
                 common = len(np.intersect1d(own, other, assume_unique=True))
                 keep.append(100 * common >= similarity * (len(own) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    return (pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
-            .mapInArrow(confirmed, "a long, b long"))
+    for name in ("b", "a"):
+        named = classes.select(*[F.col(c).alias(n) for c, n in (
+            ("id", name), ("doc_id", f"doc_{name}"), ("digest", f"digest_{name}"))])
+        side = texts.select(F.col("doc_id").alias(f"doc_{name}"), F.col("text").alias(f"text_{name}"))
+        pairs = pairs.join(named, name).join(side, f"doc_{name}")
+    return pairs.select("a", "b", "text_a", "digest_a", "text_b", "digest_b").mapInArrow(confirmed, "a long, b long")
 
 
 def rare_shingles(texts: DataFrame, words: int, similarity: int) -> DataFrame:
-    """The rarest shingles of each text: ``id``, ``shingle``, its ``place`` from 0 and the set's ``size``.
+    """The rarest shingles of each class: ``id``, ``shingle``, its ``place`` from 0 and the set's ``size``.
 
     All texts order their shingles alike, by how many fall on the same slot.  Two texts that are
     similar enough have one of the listed shingles in common.  Shingles alone on their slot are
-    in one text only; they take a place but are left out.
+    in one text only; they take a place but are left out.  Texts with another digest than their
+    class, found by a repeated ``doc_id``, list nothing.
     """
     slots = lambda shingles: (shingles % np.uint64(SLOTS)).astype(np.int64)
 
@@ -121,8 +137,10 @@ def rare_shingles(texts: DataFrame, words: int, similarity: int) -> DataFrame:
     def listed(batches):
         for batch in batches:
             found, places, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
-            for text in batch.column("text"):
+            for text, digest in zip(batch.column("text"), batch.column("digest"), strict=True):
                 shingles = shingle_set(text.as_py(), words)
+                if set_digest(shingles) != digest.as_py():
+                    shingles = shingles[:0]
                 counts = shared.value[slots(shingles)]
                 first = np.lexsort((shingles, counts))[:(100 - similarity) * len(shingles) // 100 + 1]
                 places.append(np.flatnonzero(counts[first] > 1))
@@ -135,7 +153,7 @@ def rare_shingles(texts: DataFrame, words: int, similarity: int) -> DataFrame:
                  pa.array(np.repeat(np.array(sizes, dtype=np.int64), repeats))],
                 names=["id", "shingle", "place", "size"])
 
-    return texts.select("id", "text").mapInArrow(listed, "id long, shingle long, place long, size long")
+    return texts.select("id", "text", "digest").mapInArrow(listed, "id long, shingle long, place long, size long")
 
 
 def possible_pairs(rare: DataFrame, similarity: int) -> DataFrame:
@@ -181,30 +199,24 @@ def join_components(steps: Steps, labels: DataFrame, links: DataFrame, name: str
     raise RuntimeError("components did not settle")
 
 
-def group_near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
-
-    Documents are linked if their sets of ``words``-word shingles have a Jaccard similarity of
-    ``similarity`` per cent or more; ``component_id`` is the least id that links lead to, and
-    the document with that id is kept.  A text without words is linked with nothing.  Rows
-    repeating an id are judged each by its text.  A row without an id has no component and is
-    kept.  Columns other than ``doc_id`` and ``text`` are ignored.
-    """
+def grouped_rows(docs: DataFrame, words: int, similarity: int) -> DataFrame:
+    """What ``group_near_duplicates`` returns, with the ``digest`` of each row's shingle set."""
     steps = Steps(docs.sparkSession, "near-duplicates")
-    signed = steps.write(signatures(docs, words), "signatures")
+    signed = steps.write(signatures(docs, words).withColumn("row", F.monotonically_increasing_id()), "signatures")
     named = signed.where("doc_id is not null and digest is not null")
-    classes = steps.write(named.groupBy("digest").agg(F.min("doc_id").alias("id")), "classes")
-    keys = steps.write(
-        named.join(classes.withColumnRenamed("id", "doc_id"), ["digest", "doc_id"], "left_semi")
-        .dropDuplicates(["digest"]).select(F.col("doc_id").alias("id"), "keys"), "keys")
+    # A class is named by the row that stands for it, as ids may repeat.
+    first = F.min(F.struct("doc_id", "row"))
+    classes = steps.write(named.groupBy("digest").agg(first.alias("first")).select(
+        "digest", F.col("first.doc_id").alias("doc_id"), F.col("first.row").alias("id")), "classes")
+    keys = steps.write(named.select(F.col("row").alias("id"), "keys").join(classes, "id", "left_semi"), "keys")
     members = keys.select("id", F.explode("keys").alias("bucket"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
-    labels = classes.select("id", F.col("id").alias("component")).distinct()
+    labels = classes.select("id", F.col("id").alias("component"))
     firsts = steps.write(members.groupBy("bucket").agg(F.min("id").alias("a"), F.count("id").alias("size"))
                          .where("size > 1"), "firsts")
     pairs = members.join(firsts, "bucket").where("id != a").select("a", F.col("id").alias("b")).distinct()
-    links = steps.write(linked(pairs, texts, words, similarity), "links")
+    links = steps.write(linked(pairs, classes, texts, words, similarity), "links")
     labels = join_components(steps, labels, links, "components")
 
     # What is left: members of buckets that still hold several components.
@@ -213,16 +225,49 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int =
     apart = steps.write(rest.join(mixed.where("least != last"), "bucket", "left_semi")
                         .select("id", "component").distinct(), "apart")
     if not apart.isEmpty():
-        rare = rare_shingles(texts.withColumnRenamed("doc_id", "id").join(apart, "id", "left_semi"), words, similarity)
+        rare = rare_shingles(texts.join(classes.join(apart, "id", "left_semi"), "doc_id"), words, similarity)
         rare = steps.write(rare.join(apart, "id"), "rare")
-        links = steps.write(linked(possible_pairs(rare, similarity), texts, words, similarity), "late-links")
+        links = steps.write(linked(possible_pairs(rare, similarity), classes, texts, words, similarity), "late-links")
         labels = join_components(steps, labels, links, "late-components")
 
-    component = classes.join(labels, "id").select("digest", "component")
+    labelled = classes.join(labels, "id")
+    firsts = labelled.groupBy("component").agg(F.min(F.struct("doc_id", F.col("id").alias("row"))).alias("first"))
+    component = labelled.join(firsts, "component").select("digest", "first")
     return signed.join(component, "digest", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
-    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id"))
+        .alias("component_id"), (F.col("doc_id").isNull() | F.col("first").isNull() | (F.col("row") == F.col("first.row")))
+        .alias("kept"), "digest")
+
+
+def group_near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
+
+    Documents are linked if their sets of ``words``-word shingles have a Jaccard similarity of
+    ``similarity`` per cent or more; ``component_id`` is the least id that links lead to, and
+    one row with that id is kept.  A text without words is linked with nothing.  Rows
+    repeating an id are judged each by its text.  A row without an id has no component and is
+    kept.  Columns other than ``doc_id`` and ``text`` are ignored.
+    """
+    return grouped_rows(docs, words, similarity).drop("digest")
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` that ``group_near_duplicates`` keeps: one of each component."""
+    steps = Steps(docs.sparkSession, "near-duplicates-kept")
+    rows = steps.write(grouped_rows(docs, words, similarity).where("doc_id is not null")
+                       .select("doc_id", "digest", "kept"), "rows")
+    copies = rows.where("not kept").select("doc_id").distinct()
+    whole = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # Ids with both kept and dropped rows: there the text decides, and of equal ones one stays.
+    partly = steps.write(rows.where("kept").join(copies, "doc_id", "left_semi").select("doc_id", "digest"), "partly")
+    if partly.isEmpty():
+        return whole
+    digest = F.udf(lambda text: set_digest(shingle_set(text, words)), "binary")
+    mixed = docs.join(partly.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("_digest", digest("text"))
+    wanted = partly.where("digest is not null").select("doc_id", F.col("digest").alias("_digest"))
+    texts = mixed.join(wanted, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"])
+    return (whole.unionByName(texts.select(*docs.columns))
+            .unionByName(mixed.where("_digest is null").select(*docs.columns)))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

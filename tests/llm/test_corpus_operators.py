@@ -172,6 +172,18 @@ def test_similar_texts_meet_in_a_crowded_bucket(spark):
     assert got == {i: min(i, 40) for i in range(42)}
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    one, two, three = (words(f"repeated {n}", 40) for n in range(3))
+    rows = [(1, one), (1, one), (2, one), (2, two), (3, three), (3, f"{three} end"), (4, ""), (4, ""), (4, two), (None, one)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = near_duplicates.drop_near_duplicates(table).collect()
+    assert Counter(map(tuple, left)) - Counter([(3, three), (3, f"{three} end")]) == Counter(
+        [(1, one), (2, two), (4, ""), (4, ""), (None, one)])
+    assert sum(r.doc_id == 3 for r in left) == 1
+    groups = near_duplicates.group_near_duplicates(table).where("kept").collect()
+    assert sorted(r.doc_id or 0 for r in groups) == [0, 1, 2, 3, 4, 4]
+
+
 def test_reordered_benchmark_passages_are_found(spark, docs):
     item = words(20, 40).split()
     moved = " ".join([*words(21, 50).split(), *item[20:], "between", *item[:20], *words(22, 50).split()])
