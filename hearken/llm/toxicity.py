@@ -122,9 +122,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
     chosen = []
     for toxic in counts:
         chars = 0
-        for row in known.where(F.col("toxic") == toxic).orderBy(*order).limit(sample_docs // 2).collect():
-            chars += row["chars"]
-            if chars <= sample_chars // 2:
+        fitting = known.where((F.col("toxic") == toxic) & (F.col("chars") <= sample_chars // 2))
+        for row in fitting.orderBy(*order).limit(sample_docs // 2).collect():
+            # A text too long for what is left is passed over; later ones may still fit.
+            if chars + row["chars"] <= sample_chars // 2:
+                chars += row["chars"]
                 chosen.append((row["doc_id"], toxic))
     sample = docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int")
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy(*order).collect()

@@ -9,6 +9,7 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hearken.llm import (
@@ -226,6 +227,16 @@ def test_toxic_sentences_are_learnt_from_document_labels(spark):
     assert not flat.weights and flat.clean < 0.5
 
 
+def test_long_texts_leave_room_for_others_in_the_toxicity_sample(spark):
+    # Made-up documents with a made-up offensive word; the first two toxic ones sampled are very long.
+    ids = [r.id for r in spark.range(400).where(~toxicity.held_out(F.col("id"))).orderBy(F.xxhash64("id")).collect()]
+    rows = [(n, words(n, 10) + " zorgle" * (i % 2 == 0) + " long" * (20_000 if i == 0 else 9_000 if i == 2 else 0))
+            for i, n in enumerate(ids)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(n, int(i % 2 == 0)) for i, n in enumerate(ids)], "doc_id long, toxic int")
+    assert toxicity.learn_toxicity(table, labels, sample_chars=80_000).weights["zorgle"] > 0
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["https://A.example.org/es/1", "http://example.org/en/12?x", "x://b.org", None, "no scheme", "http://n.com/de/#a",
             "http://bad.net/x", "http://good.net/x", "http://new.net/x"]
