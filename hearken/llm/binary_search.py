@@ -32,9 +32,12 @@ INDEX_ROWS = 500_000
 def sign_codes(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     """The columns of ``vectors`` with ``code``: bit i is set where element i is above zero.
 
-    The first 64 elements count; shorter vectors leave bits unset, a null vector has a null code.
+    Shorter vectors than 64 elements leave bits unset, a null vector has a null code.  A longer
+    one is an error, as a code of its first elements would find wrong neighbours.
     """
-    bits = F.transform(F.slice(column, 1, CODE_BITS), lambda x, i: F.when(
+    whole = F.when(F.size(column) > CODE_BITS, F.raise_error(F.format_string(
+        f"a vector has %d elements, codes hold {CODE_BITS}", F.size(column)))).otherwise(F.col(column))
+    bits = F.transform(whole, lambda x, i: F.when(
         x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
     return vectors.withColumn("code", F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
 

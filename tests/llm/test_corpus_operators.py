@@ -211,6 +211,14 @@ def test_nearest_codes_match_brute_force(spark):
         assert answers == sorted((((a ^ rows[query][1]) & (2**64 - 1)).bit_count(), i) for i, a in rows)[:5]
 
 
+def test_vectors_longer_than_a_code_are_refused(spark):
+    table = spark.createDataFrame([(1, [1.0, -1.0, 1.0]), (2, [-1.0] * 63 + [1.0]), (3, None)], "id long, embedding array<float>")
+    assert [r.code for r in binary_search.sign_codes(table).orderBy("id").collect()] == [5, -2**63, None]
+    longer = spark.createDataFrame([(1, [1.0] * 65)], "id long, embedding array<float>")
+    with pytest.raises(Exception, match="65 elements"):
+        binary_search.sign_codes(longer).collect()
+
+
 def test_toxic_sentences_are_learnt_from_document_labels(spark):
     # Made-up documents: every third holds one of two made-up offensive words.
     make = lambda i: ". ".join([words(i, 8), words(i + 1000, 6) + (" zorgle" if i % 6 else " quibblat") * (i % 3 == 0),
