@@ -133,14 +133,15 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = docs.select(*key, "text").where("document is not null")
 
     runs = steps.write(anchors(texts, window), "anchors")
-    common = steps.write(shared(runs, ["anchor"]), "common")
-    places = even_join(runs, common, ["anchor"]).groupBy(*ROW).agg(F.collect_list("at").alias("places"))
-    around = steps.write(windows(texts.join(places, ROW), window), "windows")
-    for name in ("anchors", "common"):
-        steps.drop(name)
-    repeated = steps.write(shared(around, ["hash", "hash2"]), "repeated")
-    starts = (even_join(around, repeated, ["hash", "hash2"]).where("document > first")
-              .groupBy(*ROW).agg(F.collect_list("start").alias("starts")))
+    common = steps.write_alone(shared(runs, ["anchor"]), "common")
+    places = steps.write_alone(even_join(runs, common, ["anchor"]).groupBy(*ROW).agg(
+        F.collect_list("at").alias("places")), "places")
+    steps.drop("anchors")
+    around = steps.write_alone(windows(texts.join(places, ROW), window), "windows")
+    repeated = steps.write_alone(shared(around, ["hash", "hash2"]), "repeated")
+    starts = steps.write_alone(even_join(around, repeated, ["hash", "hash2"]).where("document > first")
+                               .groupBy(*ROW).agg(F.collect_list("start").alias("starts")), "starts")
+    steps.drop("windows")
 
     others = F.struct(*[name for name in docs.columns if name != "text"]).alias("row")
     done = without_windows(docs.select(*key, "text", others).join(starts, ROW, "left"), window)

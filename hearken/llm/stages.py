@@ -27,6 +27,16 @@ class Steps:
         table.write.parquet(self.folder(name))
         return self.spark.read.schema(table.schema).parquet(self.folder(name))
 
+    def write_alone(self, table: DataFrame, name: str) -> DataFrame:
+        """``write`` that deletes its shuffle files when done, where a job's steps would fill the disks."""
+        cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+        before = self.spark.conf.get(cleanup, "false")
+        self.spark.conf.set(cleanup, "true")
+        try:
+            return self.write(table, name)
+        finally:
+            self.spark.conf.set(cleanup, before)
+
     def drop(self, name: str) -> None:
         """Delete a table that this run wrote and nothing will read again."""
         jvm = self.spark.sparkContext._jvm
