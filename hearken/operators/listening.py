@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearken.functions.calendar import elapsed_months_from_day, month_index
@@ -61,14 +61,14 @@ def listen_rate_view(campaign: DataFrame, content: DataFrame) -> DataFrame:
                     F.col("listen_secs").alias("listen_secs_corrected"), "duration_secs"))
 
 
-def episode_months(listen_rate: DataFrame) -> DataFrame:
+def episode_months(listen_rate: DataFrame, *also: Column) -> DataFrame:
     """Collapse calls to one row per (user, program, calendar month, episode).
 
     Keeps what the fact needs from the calls: the best capped listen, the
     episode length and the latest call day of the month.  Running this before
     the join to the enrolments shrinks the join input by the repeat factor,
     and the partial aggregation runs map-side, so a heavy user's calls are
-    combined before they are shuffled.
+    combined before they are shuffled.  ``also`` are further aggregates to keep.
     """
     return (listen_rate
             .groupBy("user_id", "program_id",
@@ -76,15 +76,16 @@ def episode_months(listen_rate: DataFrame) -> DataFrame:
             .agg(F.max(capped_seconds("listen_secs_corrected", "duration_secs"))
                  .cast("int").alias("listen_secs_capped"),
                  F.max("duration_secs").cast("int").alias("duration_sec"),
-                 F.max(F.dayofmonth("deploy_datetime")).alias("last_day")))
+                 F.max(F.dayofmonth("deploy_datetime")).alias("last_day"), *also))
 
 
-def fact_from_episode_months(grain: DataFrame, enrolled: DataFrame) -> DataFrame:
+def fact_from_episode_months(grain: DataFrame, enrolled: DataFrame, *also: str) -> DataFrame:
     """Join collapsed episode-months to the enrolment dimension.
 
     The largest tenure over a month of calls is reached on its latest call
     day, so tenures computed from ``last_day`` equal the maximum over calls.
-    Every other enrolment attribute is constant within a group.
+    Every other enrolment attribute is constant within a group.  ``also`` names
+    further columns of ``grain`` to keep.
     """
     return (grain.join(enrolled, ["user_id", "program_id"])
             .select("user_id",
@@ -95,7 +96,7 @@ def fact_from_episode_months(grain: DataFrame, enrolled: DataFrame) -> DataFrame
                     elapsed_months_from_day("prog_start", "deploymonth_abs", "last_day")
                     .alias("ab_months_in"),
                     "program_id", "prog_start", "listen_secs_capped", "duration_sec",
-                    "content_id", "channel_id", "maxseq"))
+                    "content_id", "channel_id", "maxseq", *also))
 
 
 def listening_fact(listen_rate: DataFrame, enrolled: DataFrame) -> DataFrame:

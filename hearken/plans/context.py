@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearken.operators import dimensions as dims
-from hearken.operators.listening import listen_rate_view, listening_fact
-from hearken.session import configure
+from hearken.operators.listening import LISTEN_RATE_COLUMNS, listen_rate_view, listening_fact
+from hearken.session import checkpoint_root, configure
 from hearken.sources import fs
 from hearken.sources.catalog import SourceTables
 from hearken.sources.warehouse import Warehouse
@@ -34,12 +36,21 @@ CLEAN_CALLS = "campaign_clean"
 QUARANTINED_CALLS = "campaign_quarantine"
 CURRENT_CALLS = "campaign_current"
 RAW_CALLS = "campaign_raw"
+RECONCILED_LESSONS = "lesson_outcome"
+QUARANTINED_PLAN = "planned_call_quarantine"
+UNPLANNED_CALLS = "unplanned_call"
+PHONE_HISTORY = "phone_history"
 
 # Tables kept by calendar month, so month-filtered reads prune partitions
 # and the incremental refresh can replace single months.
 MONTH_PARTITION = "deploymonth_abs"
 
 
+# Setting with the path of a table to use in place of the derived ``listen_rate`` view, such
+# as one with seconds that the phone provider corrected.
+LISTEN_RATE_CONF = "hearken.listen_rate.path"
+
+
 @dataclass
 class Lookups:
     user_channels: DataFrame
@@ -52,14 +63,15 @@ class JobContext:
     spark: SparkSession
     sources: SourceTables
     warehouse: Warehouse
-    run: str = field(default_factory=lambda: uuid.uuid4().hex)
+    ready_rates: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str,
              warehouse_root: str | None = None) -> JobContext:
         configure(spark)
         wh = Warehouse(spark, warehouse_root) if warehouse_root else Warehouse.for_session(spark)
-        return cls(spark, SourceTables(spark, source_dir), wh)
+        rates = spark.conf.get(LISTEN_RATE_CONF, None)
+        return cls(spark, SourceTables(spark, source_dir), wh, spark.read.parquet(rates) if rates else None)
 
     @cached_property
     def lookups(self) -> Lookups:
@@ -80,6 +92,12 @@ class JobContext:
                                lk.program_lengths)
 
     def listen_rate(self, campaign: DataFrame | None = None) -> DataFrame:
+        """The calls of the engagement tables: a ready-made view if there is one, else derived.
+
+        The calls of a given ``campaign`` are always derived.
+        """
+        if self.ready_rates is not None and campaign is None:
+            return self.ready_rates.select(*LISTEN_RATE_COLUMNS)
         src = self.sources
         return listen_rate_view(campaign if campaign is not None else src.campaign, src.content)
 
@@ -87,21 +105,22 @@ class JobContext:
         return listening_fact(self.listen_rate(), self.enrolled(lookups))
 
     def write(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-        """Store ``df`` as a step of this run, publish it as table ``name`` and return the step.
+        """Publish ``df`` as table ``name`` and return the version written.
 
-        Later steps read the run's own table, never the published one, which another job
-        may replace at any time.
+        Later steps read this version, which stays as it is even if another job replaces
+        the table meanwhile.
         """
-        if not isinstance(self.warehouse, Warehouse):  # a database replaces tables in a transaction
-            return self.warehouse.overwrite(df, name, partition_by=partition_by)
-        stored = self.warehouse.overwrite(df, f"_runs/{self.run}/{name}", partition_by=partition_by)
-        self.warehouse.publish(stored, name, partition_by)
-        return stored
-
-    def drop_steps(self, *table_names: str) -> None:
-        """Delete steps of this run that nothing reads any more; the published tables stay."""
-        for name in table_names if isinstance(self.warehouse, Warehouse) else ():
-            fs.delete(self.spark, self.warehouse.path(f"_runs/{self.run}/{name}"))
+        return self.warehouse.publish(df, name, partition_by)
+
+    @contextmanager
+    def step(self, df: DataFrame) -> Iterator[DataFrame]:
+        """The rows of ``df``, stored in the checkpoint folder for as long as the block runs."""
+        folder = f"{checkpoint_root(self.spark)}/steps/{uuid.uuid4().hex}"
+        try:
+            df.write.parquet(folder)
+            yield self.spark.read.schema(df.schema).parquet(folder)
+        finally:
+            fs.delete(self.spark, folder)
 
     def write_lookups(self) -> Lookups:
         lk = self.lookups

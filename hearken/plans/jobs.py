@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearken.operators import approx as ap
+from hearken.operators import closing as cl
 from hearken.operators import dimensions as dims
 from hearken.operators import lessons as ls
 from hearken.operators import models as ml
@@ -172,6 +173,27 @@ def engagement_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFr
     return refresh.engagement_warehouse_refresh(_ctx(spark, source_dir))
 
 
+def corrected_listening_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Engagement warehouse rebuilt from corrected seconds; returns the user-months that changed."""
+    return refresh.corrected_listening_refresh(_ctx(spark, source_dir))
+
+
+def schedule_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of each planned lesson; also writes unknown lessons and unplanned calls."""
+    return refresh.schedule_reconciliation(_ctx(spark, source_dir))
+
+
+def phone_history_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phone numbers of each enrolment by date, with the calls placed and completed on each."""
+    return refresh.phone_history_refresh(_ctx(spark, source_dir))
+
+
+def month_close_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's engagement as known when the month closed, and now."""
+    ctx = _ctx(spark, source_dir)
+    return cl.month_close_drift(ctx.sources.campaign, ctx.sources.content, ctx.enrolled())
+
+
 def lesson_pace_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full rebuild of the lesson-pace tables; returns the pace tiers."""
     return refresh.lesson_pace_refresh(_ctx(spark, source_dir))

@@ -10,22 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from hearken.operators import corrections as cr
 from hearken.operators import lessons as ls
 from hearken.operators import listening as lg
+from hearken.operators import phones as ph
+from hearken.operators import schedule as sc
 from hearken.plans import context as names
 from hearken.plans.context import MONTH_PARTITION, JobContext, Lookups
 from hearken.operators.sqlparts import LOOKUP_CTES
 from hearken.sources.catalog import SOURCE_TABLES
 
-LOOKUPS = (names.USER_CHANNELS, names.PROGRAM_LENGTHS, names.PROGRAM_STARTS)
 
-
-def engagement_tables(ctx: JobContext, lookups: Lookups) -> dict[str, DataFrame]:
-    """Builds and writes mainfact, aggmonth, hmlmonth and year2020hml from lookups."""
-    src = ctx.sources
-    enrolled = ctx.enrolled(lookups)
-    fact = ctx.write(lg.listening_fact(lg.listen_rate_view(src.campaign, src.content), enrolled),
-                     names.LISTENING_FACT, partition_by=[MONTH_PARTITION])
+def engagement_tables(ctx: JobContext, fact: DataFrame) -> dict[str, DataFrame]:
+    """Writes mainfact and, from it, aggmonth, hmlmonth and year2020hml."""
+    fact = ctx.write(fact, names.LISTENING_FACT, partition_by=[MONTH_PARTITION])
     monthly = ctx.write(lg.monthly_listening(fact), names.MONTHLY_LISTENING,
                         partition_by=[MONTH_PARTITION])
     tiers = ctx.write(lg.engagement_tiers(monthly), names.ENGAGEMENT_TIERS,
@@ -37,9 +35,22 @@ def engagement_tables(ctx: JobContext, lookups: Lookups) -> dict[str, DataFrame]
 def engagement_warehouse_refresh(ctx: JobContext) -> DataFrame:
     """Weekly full rebuild: lookups, engagement fact, monthly totals, tiers, chart."""
     ctx.sources.validate()
-    chart = engagement_tables(ctx, ctx.write_lookups())["year2020hml"]
-    ctx.drop_steps(*LOOKUPS, names.LISTENING_FACT, names.MONTHLY_LISTENING, names.ENGAGEMENT_TIERS)
-    return chart
+    return engagement_tables(ctx, ctx.listening_fact(ctx.write_lookups()))["year2020hml"]
+
+
+def corrected_listening_refresh(ctx: JobContext) -> DataFrame:
+    """Rebuilds the engagement tables from corrected seconds; returns the user-months that changed.
+
+    A ready-made ``listen_rate`` view takes the place of the one derived from the corrections.
+    """
+    src = ctx.sources
+    src.validate()
+    enrolled = ctx.enrolled(ctx.write_lookups())
+    view = ctx.listen_rate() if ctx.ready_rates is not None else cr.corrected_listen_rate(
+        src.campaign, src.content, src.listen_correction)
+    corrected = engagement_tables(ctx, lg.listening_fact(view, enrolled))["hmlmonth"]
+    logged = lg.listening_fact(lg.listen_rate_view(src.campaign, src.content), enrolled)
+    return cr.changed_months(lg.engagement_tiers(lg.monthly_listening(logged)), corrected)
 
 
 def lesson_tables(ctx: JobContext, lookups: Lookups) -> dict[str, DataFrame]:
@@ -58,10 +69,7 @@ def lesson_tables(ctx: JobContext, lookups: Lookups) -> dict[str, DataFrame]:
 def lesson_pace_refresh(ctx: JobContext) -> DataFrame:
     """Full rebuild of the lesson-pace warehouse; returns the pace tiers."""
     ctx.sources.validate()
-    pace = lesson_tables(ctx, ctx.write_lookups())["hmlfact"]
-    ctx.drop_steps(*LOOKUPS, names.COMPLETED_CALL_FACT, names.CALL_FACT_MONTHS,
-                   names.PROGRAM_MONTH_TOTALS, names.CUMULATIVE_PROGRESS)
-    return pace
+    return lesson_tables(ctx, ctx.write_lookups())["hmlfact"]
 
 
 def lookup_tables_refresh(ctx: JobContext) -> DataFrame:
@@ -101,3 +109,22 @@ def source_snapshot_ingest(ctx: JobContext) -> DataFrame:
 SOURCE_SNAPSHOT_INGEST_SQL = "\nUNION ALL ".join(
     f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, "
     f"CAST(count(*) AS BIGINT) AS rows_written FROM {name}" for name in SOURCE_TABLES)
+
+
+def schedule_reconciliation(ctx: JobContext) -> DataFrame:
+    """Writes what became of each planned lesson, the plan's rows without a known lesson, and
+    the calls that nobody planned; returns the first of these tables."""
+    src = ctx.sources
+    with (ctx.step(sc.with_lesson(sc.dialled_calls(src.campaign), src.programseq)) as calls,
+          ctx.step(sc.with_lesson(src.planned_call, src.programseq)) as plan):
+        ctx.write(plan.where("sequence_index is null").drop("sequence_index"), names.QUARANTINED_PLAN)
+        ctx.write(sc.unplanned_calls(plan, calls), names.UNPLANNED_CALLS)
+        return ctx.write(sc.reconciled_lessons(plan, calls), names.RECONCILED_LESSONS)
+
+
+def phone_history_refresh(ctx: JobContext) -> DataFrame:
+    """Writes the dated phone numbers of each enrolment with their calls; returns the table."""
+    src = ctx.sources
+    with (ctx.step(ph.phone_periods(src.experience)) as periods,
+          ctx.step(sc.dialled_calls(src.campaign).select("user_id", "program_id", "attempted_timestamp", "status")) as calls):
+        return ctx.write(ph.phone_history(periods, calls), names.PHONE_HISTORY)

@@ -46,6 +46,15 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 
+# Tables that only some jobs read; an extract may lack them.
+EXTRA_SCHEMAS: dict[str, T.StructType] = {
+    "planned_call": _schema(("id", L), ("user_id", L), ("program_id", L), ("programseq_id", L),
+                            ("planned_date", D)),
+    "listen_correction": _schema(("id", L), ("call_id", L), ("listen_secs_corrected", I),
+                                 ("corrected_on", TS)),
+}
+SCHEMAS = SOURCE_SCHEMAS | EXTRA_SCHEMAS
+
 # Columns every job needs; the rest of each schema is documented but optional.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "channel": ("id", "name"),
@@ -56,7 +65,7 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "experience": ("user_id", "program_id", "start_date"),
     "campaign": ("id", "user_id", "program_id", "programseq_id", "content_id",
                  "deploy_datetime", "status", "listen_secs", "updated_on"),
-}
+} | {name: tuple(schema.names) for name, schema in EXTRA_SCHEMAS.items()}
 
 # Stored types that convert losslessly to each declared type.
 _COMPATIBLE: dict[type, tuple[type, ...]] = {
@@ -87,7 +96,7 @@ def check_schema(name: str, stored: T.StructType, strict: bool = False) -> list[
     ``strict``, any declared column), or when a present column has a type
     that does not convert to the declared one.
     """
-    declared = SOURCE_SCHEMAS[name]
+    declared = SCHEMAS[name]
     have = {f.name.lower(): f for f in stored.fields}
     present, problems = [], []
     required = set(f.name for f in declared.fields) if strict else set(REQUIRED_COLUMNS[name])
@@ -122,7 +131,7 @@ def declare(raw: DataFrame, name: str, strict: bool = False) -> DataFrame:
     present = check_schema(name, raw.schema, strict=strict)
     types = {f.name.lower(): f.dataType for f in raw.schema.fields}
     cols = []
-    for f in SOURCE_SCHEMAS[name].fields:
+    for f in SCHEMAS[name].fields:
         if f.name in present:
             c = F.col(f.name)
             stored = types[f.name.lower()]
@@ -142,7 +151,7 @@ class SourceTables:
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        if name not in SOURCE_SCHEMAS:
+        if name not in SCHEMAS:
             raise KeyError(f"unknown source table {name!r}")
         if name not in self._cache:
             self._cache[name] = read_source(self.spark, self.root, name, strict=self.strict)
@@ -169,6 +178,6 @@ class SourceTables:
         return names
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_SCHEMAS:
+        if name in SCHEMAS:
             return self.table(name)
         raise AttributeError(name)

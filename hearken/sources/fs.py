@@ -40,10 +40,14 @@ def delete(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
-def move(spark: SparkSession, source: str, target: str) -> bool:
-    """Rename a folder; False if ``source`` is gone or ``target`` is there."""
-    jvm = spark.sparkContext._jvm
-    jsource, jtarget = (jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
-    fs = jsource.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(jtarget.getParent())
-    return bool(fs.exists(jsource) and not fs.exists(jtarget) and fs.rename(jsource, jtarget))
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if it doesn't exist."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(jpath, False).close()

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from hearken.session import ensure_checkpoint_dir
-from hearken.sources.catalog import SOURCE_SCHEMAS, declare
+from hearken.sources.catalog import SCHEMAS, SOURCE_SCHEMAS, declare
 
 
 @dataclass
@@ -86,7 +86,7 @@ class JdbcSourceTables:
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        if name not in SOURCE_SCHEMAS:
+        if name not in SCHEMAS:
             raise KeyError(f"unknown source table {name!r}")
         if name not in self._cache:
             part = self.partitioning.get(name)
@@ -107,7 +107,7 @@ class JdbcSourceTables:
             self.table(name)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_SCHEMAS:
+        if name in SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
 
@@ -136,7 +136,7 @@ class JdbcWarehouse:
         except Exception:
             return False
 
-    def overwrite(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
+    def publish(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
         ensure_checkpoint_dir(self.spark)
         rows = df.checkpoint(eager=True)
         strings = {f.name: self.string_width for f in df.schema.fields

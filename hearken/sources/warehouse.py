@@ -1,10 +1,14 @@
 """The reporting warehouse: named Parquet tables under one root folder.
 
-Every table is written in full (``overwrite``) or, for tables kept by a
-partition column, one partition at a time (dynamic partition overwrite), so
-a rerun after a failed or stopped run leaves the same rows.  Jobs read what
-an earlier step wrote instead of recomputing it, which cuts lineage and lets
-each step be retried on its own.
+Tables that others read are published in versions (``publish``).  Each version is
+written once, to a folder of its own, and never changed.  A small marker file then makes
+it the current one in a single step, so readers see the old table or the new one, and
+those that opened the old one finish with it.  Versions stay until the files' owner
+deletes them; ``superseded`` lists those that were replaced long enough ago.
+
+Tables that a job keeps for itself by a partition column are changed in place, one
+partition at a time (dynamic partition overwrite).  Jobs read what an earlier step wrote
+instead of recomputing it, which cuts lineage and lets each step be retried on its own.
 
 The root is the session setting ``hearken.warehouse.dir`` when present,
 otherwise Spark's ``spark.sql.warehouse.dir``; on a cluster both name a
@@ -14,6 +18,7 @@ shared file system.
 from __future__ import annotations
 
 import posixpath
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -28,6 +33,11 @@ WAREHOUSE_CONF = "hearken.warehouse.dir"
 # about shuffle-partitions / this many files.
 EXPECTED_PARTITION_VALUES = 32
 
+# Inside a table's folder: one folder for each version, and empty files named
+# NUMBER-VERSION, of which the greatest names the current version.  Spark skips names
+# that start with an underscore.
+VERSIONS, MARKERS = "_versions", "_current"
+
 
 class WriteToInput(ValueError):
     """A job tried to overwrite a table that its own plan reads."""
@@ -59,11 +69,22 @@ class Warehouse:
     def path(self, name: str) -> str:
         return posixpath.join(self.root, name)
 
+    def location(self, name: str) -> str:
+        """The folder that holds the rows of ``name`` now: its current version, if it has versions."""
+        markers = fs.names(self.spark, self.path(f"{name}/{MARKERS}"))
+        return self._version(name, max(markers)) if markers else self.path(name)
+
+    def _version(self, name: str, marker: str) -> str:
+        return self.path(f"{name}/{VERSIONS}/{marker.partition('-')[2]}")
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.location(name))
 
     def exists(self, name: str) -> bool:
-        return fs.exists(self.spark, self.path(name))
+        """Whether the table was written.  A first version that never became current doesn't count."""
+        location = self.location(name)
+        return fs.exists(self.spark, location) and (
+            location != self.path(name) or not fs.exists(self.spark, self.path(f"{name}/{VERSIONS}")))
 
     def _guard(self, df: DataFrame, name: str) -> None:
         target = _norm(self.path(name)) + "/"
@@ -97,22 +118,34 @@ class Warehouse:
         writer.parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
-    def publish(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> None:
-        """Replace table ``name`` by a finished copy of ``df``, which is a stored table.
+    def publish(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+        """Make the rows of ``df`` the new version of table ``name`` and return that version.
 
-        The copy is written aside and moved into place, so jobs that publish one table
-        at the same time don't touch each other's files, and the last one wins.
+        ``df`` may read the version it replaces.  Of jobs that publish one table at the same
+        time, one comes last, and each gets back the rows that it wrote.
         """
-        aside = f"_publishing/{uuid.uuid4().hex}"
-        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-        writer.parquet(self.path(f"{aside}/new"))
-        for turn in range(100):
-            if fs.move(self.spark, self.path(f"{aside}/new"), self.path(name)):
-                break
-            fs.move(self.spark, self.path(name), self.path(f"{aside}/old-{turn}"))
+        version = uuid.uuid4().hex
+        folder = self.path(f"{name}/{VERSIONS}/{version}")
+        if partition_by:
+            self.clustered(df, partition_by).write.partitionBy(*partition_by).parquet(folder)
         else:
-            raise RuntimeError(f"table {name!r} is replaced by others all the time")
-        fs.delete(self.spark, self.path(aside))
+            df.write.parquet(folder)
+        markers = fs.names(self.spark, self.path(f"{name}/{MARKERS}"))
+        number = int(max(markers).partition("-")[0]) + 1 if markers else 1
+        fs.touch(self.spark, self.path(f"{name}/{MARKERS}/{number:012d}-{version}"))
+        return self.spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+    def superseded(self, name: str, hours: float) -> list[str]:
+        """Folders of versions of ``name`` that were replaced at least ``hours`` ago, oldest first.
+
+        No reader that finishes within that time still needs them.  Versions of runs that
+        failed before making theirs current aren't listed.
+        """
+        folder = self.path(f"{name}/{MARKERS}")
+        markers = sorted(fs.names(self.spark, folder))
+        before = 1000 * (time.time() - 3600 * hours)
+        return [self._version(name, old) for old, new in zip(markers, markers[1:])
+                if fs.file_stamp(self.spark, f"{folder}/{new}")[0] <= before]
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str],
                            clustered: DataFrame | None = None) -> DataFrame:
@@ -139,13 +172,17 @@ class Warehouse:
         return self.read(name)
 
     def save_catalog_table(self, df: DataFrame, name: str) -> DataFrame:
-        """Save ``df`` as catalog table ``name`` stored under the warehouse root.
+        """Publish ``df`` and point catalog table ``name`` to the new version.
 
-        The table is external (its files live at ``root/name``), so a new
-        session that has never seen the catalog entry can replace it too.
+        The table is external, so a new session that has never seen the catalog entry can
+        replace it too.
         """
-        self._guard(df, name)
-        self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        (df.write.mode("overwrite").format("parquet")
-         .option("path", self.path(name)).saveAsTable(name))
+        stored = self.publish(df, name)
+        location = self.location(name)
+        if self.spark.catalog.tableExists(name) and self.spark.table(name).schema == stored.schema:
+            self.spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+            self.spark.catalog.createTable(name, location, "parquet", stored.schema)
         return self.spark.table(name)

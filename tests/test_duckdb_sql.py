@@ -6,16 +6,25 @@ import os
 import duckdb
 import pytest
 
+from hearken.operators import closing as cl
+from hearken.operators import corrections as cr
 from hearken.operators import dimensions as dims
 from hearken.operators import lessons as ls
 from hearken.operators import listening as lg
+from hearken.operators import phones as ph
 from hearken.operators import quality as qa
 from hearken.operators import reports as rp
+from hearken.operators import schedule as sc
 from hearken.plans import jobs, refresh
 
-SOURCES = ("channel", "partner", "programseq", "content", "users", "experience", "campaign")
+SOURCES = ("channel", "partner", "programseq", "content", "users", "experience", "campaign", "planned_call",
+           "listen_correction")
 
 CASES = {
+    "corrected_listening_refresh": (jobs.corrected_listening_refresh, cr.CORRECTED_LISTENING_REFRESH_SQL),
+    "schedule_reconciliation": (jobs.schedule_reconciliation, sc.SCHEDULE_RECONCILIATION_SQL),
+    "phone_history_refresh": (jobs.phone_history_refresh, ph.PHONE_HISTORY_SQL),
+    "month_close_drift": (jobs.month_close_drift, cl.MONTH_CLOSE_DRIFT_SQL),
     "user_channels": (jobs.user_channels, dims.USER_CHANNELS_SQL),
     "program_lengths": (jobs.program_lengths, dims.PROGRAM_LENGTHS_SQL),
     "program_starts": (jobs.program_starts, dims.PROGRAM_STARTS_SQL),

@@ -76,7 +76,7 @@ def test_chart_prunes_months_of_the_stored_tiers(spark, small_dir, tmp_path):
     from hearken.plans import refresh
 
     ctx = JobContext.open(spark, small_dir, str(tmp_path))
-    tables = refresh.engagement_tables(ctx, ctx.write_lookups())
+    tables = refresh.engagement_tables(ctx, ctx.listening_fact(ctx.write_lookups()))
     text = plan_text(lg.tier_counts(tables["hmlmonth"]))
     assert "PartitionFilters: [isnotnull(deploymonth_abs" in text
     assert "(deploymonth_abs" in text and "> 36)" in text
