@@ -48,12 +48,17 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
 
 
 def engagement_tier(tenure: Column | str, share: Column | str,
-                    cuts: Sequence[float] = ENGAGEMENT_CUTS) -> Column:
-    """First match: negative tenure is NA, then the share against the cuts."""
+                    cuts: Sequence[float] = ENGAGEMENT_CUTS, unknown: str | None = None) -> Column:
+    """First match: negative tenure is NA, then the share against the cuts.
+
+    A NULL share is in the highest tier, or labelled ``unknown`` if given.
+    """
     tenure, share = _col(tenure), _col(share)
     if len(cuts) != len(ENGAGEMENT_LABELS) - 1:
         raise ValueError(f"need {len(ENGAGEMENT_LABELS) - 1} cuts, got {len(cuts)}")
     expr = F.when(tenure < 0, F.lit(NOT_APPLICABLE))
+    if unknown is not None:
+        expr = expr.when(share.isNull(), F.lit(unknown))
     for cut, label in zip(cuts, ENGAGEMENT_LABELS):
         expr = expr.when(share < F.lit(float(cut)), F.lit(label))
     return expr.otherwise(F.lit(ENGAGEMENT_LABELS[-1]))

@@ -123,16 +123,17 @@ def monthly_listening(fact: DataFrame) -> DataFrame:
                  F.max("maxseq").alias("maxseq")))
 
 
-def engagement_tiers(monthly: DataFrame, cuts: Sequence[float] = ENGAGEMENT_CUTS) -> DataFrame:
+def engagement_tiers(monthly: DataFrame, cuts: Sequence[float] = ENGAGEMENT_CUTS,
+                     unknown: str | None = None) -> DataFrame:
     """Share of sent seconds heard per user-month, and its engagement tier.
 
     ``consume_frac`` is a double, NULL when either sum is NULL or nothing was
-    sent.  Negative tenure is 'NA'; a NULL share is '3-High'.
+    sent.  Negative tenure is 'NA'; a NULL share is '3-High', or ``unknown`` if given.
     """
     share = safe_ratio("listen_secs_capped", "duration_secs")
     return monthly.select("user_id", "usr_months_in", "deploymonth_abs", "listen_secs_capped",
                           "duration_secs", share.alias("consume_frac"),
-                          engagement_tier("usr_months_in", share, cuts).alias("hml"))
+                          engagement_tier("usr_months_in", share, cuts, unknown).alias("hml"))
 
 
 def charted_tiers(tiers: DataFrame, after_month: int = CHART_AFTER_MONTH) -> DataFrame:

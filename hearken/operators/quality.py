@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearken.functions.tiers import ENGAGEMENT_LABELS
 from hearken.operators.joins import bounded_broadcast
-from hearken.operators.listening import LISTENED_STATUSES
-from hearken.operators.sqlparts import LOOKUP_CTES
+from hearken.operators.listening import LISTENED_STATUSES, engagement_tiers
+from hearken.operators.sqlparts import ENGAGEMENT_CTES, LOOKUP_CTES
 
 # Call statuses the dialler writes, exactly as stored.
 CALL_STATUSES = ("completed", "missed", "failed", "busy", "no-answer", "rejected", "queued")
@@ -102,6 +103,25 @@ def dropped_call_audit(campaign: DataFrame, content: DataFrame, users: DataFrame
             .agg(F.sum("n").cast("bigint").alias("n_calls")))
 
 
+UNKNOWN = "Unknown"
+
+
+def unknown_share_audit(monthly: DataFrame) -> DataFrame:
+    """Per calendar month, users in the High tier by their share, and those there for want of a known one."""
+    tiers = engagement_tiers(monthly, unknown=UNKNOWN).where(F.col("hml").isin(ENGAGEMENT_LABELS[-1], UNKNOWN))
+    unknown, silent = F.col("hml") == UNKNOWN, F.col("listen_secs_capped").isNull()
+    return tiers.groupBy("deploymonth_abs").agg(
+        F.count_if(~unknown).alias("high_users"), F.count_if(unknown).alias("unknown_users"),
+        F.count_if(unknown & silent).alias("no_listening"), F.count_if(unknown & ~silent).alias("no_duration"))
+
+
+UNKNOWN_SHARE_AUDIT_SQL = ENGAGEMENT_CTES + """
+SELECT deploymonth_abs, CAST(count(consume_frac) AS BIGINT) AS high_users,
+       CAST(count(*) FILTER (consume_frac IS NULL) AS BIGINT) AS unknown_users,
+       CAST(count(*) FILTER (listen_secs_capped IS NULL) AS BIGINT) AS no_listening,
+       CAST(count(*) FILTER (listen_secs_capped IS NOT NULL AND consume_frac IS NULL) AS BIGINT) AS no_duration
+FROM engagement_tiers WHERE hml = '3-High' GROUP BY 1
+"""
 CALL_LOG_VALIDATION_SQL = """
 SELECT id, updated_on, status,
        CASE WHEN deploy_datetime IS NULL THEN 'no_deploy_time'

@@ -52,7 +52,7 @@ def unplanned_calls(plan: DataFrame, calls: DataFrame) -> DataFrame:
     The lesson is part of the key, which spreads the calls of a heavy user.
     """
     lessons = plan.where(F.col("sequence_index").isNotNull()).select(*LESSON).distinct()
-    return calls.join(lessons, LESSON, "left_anti").drop("sequence_index")
+    return calls.join(lessons, LESSON, "left_anti").select(*[c for c in calls.columns if c != "sequence_index"])
 
 
 SCHEDULE_RECONCILIATION_SQL = """

@@ -40,6 +40,8 @@ RECONCILED_LESSONS = "lesson_outcome"
 QUARANTINED_PLAN = "planned_call_quarantine"
 UNPLANNED_CALLS = "unplanned_call"
 PHONE_HISTORY = "phone_history"
+ENGAGEMENT_CELLS = "engagement_cells"
+ENGAGEMENT_SLICES = "engagement_slices"
 
 # Tables kept by calendar month, so month-filtered reads prune partitions
 # and the incremental refresh can replace single months.

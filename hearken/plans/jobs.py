@@ -17,13 +17,17 @@ from hearken.operators import lessons as ls
 from hearken.operators import models as ml
 from hearken.operators import listening as lg
 from hearken.operators import quality as qa
+from hearken.operators import references as rf
 from hearken.operators import reports as rp
+from hearken.operators import silence as si
 from hearken.operators.merge import latest_versions
+from hearken.operators.schedule import dialled_calls
 from hearken.plans import context as names
 from hearken.plans import incremental as inc
 from hearken.plans import merges
 from hearken.plans import refresh
 from hearken.plans.context import MONTH_PARTITION, JobContext
+from hearken.sources.catalog import SCHEMAS
 
 
 def _ctx(spark: SparkSession, source_dir: str) -> JobContext:
@@ -194,6 +198,27 @@ def month_close_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return cl.month_close_drift(ctx.sources.campaign, ctx.sources.content, ctx.enrolled())
 
 
+def engagement_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listening by none, one or two of channel, partner, program, episode and month."""
+    return refresh.engagement_cube(_ctx(spark, source_dir))
+
+
+def source_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing and unknown keys of each reference between the source tables."""
+    sources = _ctx(spark, source_dir).sources
+    return rf.source_key_audit({name: sources.table(name) for name in SCHEMAS})
+
+
+def calls_since_last_completed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls of each enrolment that went uncompleted since the last completed one."""
+    return si.calls_since_last_completed(dialled_calls(_ctx(spark, source_dir).sources.campaign))
+
+
+def unknown_share_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """High-tier users of each month whose listening share is known, and unknown."""
+    return qa.unknown_share_audit(lg.monthly_listening(_ctx(spark, source_dir).listening_fact()))
+
+
 def lesson_pace_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full rebuild of the lesson-pace tables; returns the pace tiers."""
     return refresh.lesson_pace_refresh(_ctx(spark, source_dir))

@@ -3,10 +3,10 @@
 * ``CurrentCalls``   -- the latest version of every call, keyed by call id.
 * ``ProgramStarts``  -- the earliest start date per user and program.
 
-Both are warehouse tables partitioned by a hash bucket of their key, so a
-batch rewrites only the buckets it touches.  Merges are idempotent and
-order-free: replaying a batch changes nothing, and any split of the rows
-into batches ends at the same table.
+Calls are kept as a change log.  Starts are partitioned by a hash bucket of
+their key, so a batch rewrites only the buckets it touches.  Merges are
+idempotent and order-free: replaying a batch changes nothing, and any split
+of the rows into batches ends at the same table.
 
 ``replay`` feeds a table's rows in time-ordered batches, which is how a
 backfill brings a fresh table up to date; ``MergedRows`` remembers what a
@@ -17,14 +17,16 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearken.operators.merge import CALL_COLUMNS, merge_earliest, merge_latest
+from hearken.operators.merge import CALL_COLUMNS, latest_versions, merge_earliest
 from hearken.plans.context import CURRENT_CALLS, PROGRAM_STARTS, JobContext
 from hearken.plans.store import BUCKET, PartitionedTable, materialise, with_bucket
+from hearken.sources import fs
 from hearken.sources.catalog import SOURCE_SCHEMAS
 from hearken.sources.warehouse import Warehouse
 
@@ -32,21 +34,68 @@ DEFAULT_BUCKETS = 64
 
 
 class CurrentCalls:
-    """The current version of every call, merged batch by batch."""
+    """The current version of every call, kept as a change log.
 
-    def __init__(self, warehouse: Warehouse, name: str = CURRENT_CALLS,
-                 buckets: int = DEFAULT_BUCKETS):
-        schema = T.StructType(SOURCE_SCHEMAS["campaign"].fields
-                              + [T.StructField(BUCKET, T.IntegerType(), True)])
-        self.table = PartitionedTable(warehouse, name, schema, BUCKET)
-        self.buckets = buckets
+    Changed rows are appended as new files beside a published table that holds one row per
+    call; no stored file is rewritten.  Reading resolves both to the latest versions.  Once the
+    changes are large beside the table, ``compact`` publishes what they resolve to as its next
+    version, so all compactions together write the table a bounded number of times for each
+    time it doubles.  Appending rows again changes nothing.  One writer at a time.
+    """
+
+    CHANGES = "_changes"  # lies inside the version that the changes belong to
+
+    def __init__(self, warehouse: Warehouse, name: str = CURRENT_CALLS):
+        self.warehouse = warehouse
+        self.name = name
+        self.schema = SOURCE_SCHEMAS["campaign"]
+
+    def restart(self, source: str = "") -> None:
+        """Start with no calls, to be filled from ``source``."""
+        spark = self.warehouse.spark
+        self.warehouse.publish(spark.createDataFrame([], self.schema), self.name)
+        self.warehouse.publish(spark.createDataFrame([(source,)], "source string"), f"{self.name}_source")
+
+    def holds(self, source: str) -> bool:
+        """Whether the table was filled from this source."""
+        listed = f"{self.name}_source"
+        return (self.warehouse.exists(self.name) and self.warehouse.exists(listed)
+                and self.warehouse.read(listed).first()["source"] == source)
+
+    def _changes(self) -> str:
+        return f"{self.warehouse.location(self.name)}/{self.CHANGES}"
 
     def merge(self, batch: DataFrame) -> None:
-        rows = with_bucket(batch.select(*CALL_COLUMNS), ["id"], self.buckets)
-        self.table.merge(rows, merge_latest, keys=["id"])
+        """Append the latest versions of a batch of call rows."""
+        if not self.warehouse.exists(self.name):
+            self.restart()
+        latest_versions(batch.select(*CALL_COLUMNS)).write.mode("append").parquet(self._changes())
+
+    def _stored(self) -> DataFrame:
+        """Every row of table and changes, several for some calls."""
+        reader, folders = self.warehouse.spark.read.schema(self.schema), [self.warehouse.location(self.name)]
+        if fs.exists(self.warehouse.spark, self._changes()):
+            folders.append(self._changes())
+        return reduce(DataFrame.unionByName, [reader.parquet(folder) for folder in folders])
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*CALL_COLUMNS)
+        if not self.warehouse.exists(self.name):
+            return self.warehouse.spark.createDataFrame([], self.schema)
+        return latest_versions(self._stored()) if fs.exists(self.warehouse.spark, self._changes()) else self._stored()
+
+    def unseen(self, calls: DataFrame) -> DataFrame:
+        """Rows of ``calls`` that are newer than the stored version of their call, or of a new call."""
+        stored = self._stored().groupBy("id").agg(F.max("updated_on").alias("stored_on"))
+        return (calls.join(stored, "id", "left")
+                .where(F.col("stored_on").isNull() | (F.col("updated_on") > F.col("stored_on"))).select(*CALL_COLUMNS))
+
+    def compact(self, share: float = 0.25) -> bool:
+        """Fold the changes in if their files hold more than ``share`` of the table's bytes; tells whether it did."""
+        spark, changes = self.warehouse.spark, fs.size(self.warehouse.spark, self._changes())
+        if not changes or changes <= share * (fs.size(spark, self.warehouse.location(self.name)) - changes):
+            return False
+        self.warehouse.publish(self.read(), self.name)
+        return True
 
 
 class ProgramStarts:
@@ -145,11 +194,18 @@ def _merge_new(store, merged: MergedRows, rows: DataFrame, time_column: str, mon
 
 
 def call_fact_upsert(ctx: JobContext, months: int = 6) -> DataFrame:
-    """Brings the current-call table up to date from the call log, in updated_on
-    batches; only rows that were not merged before are merged."""
-    store = CurrentCalls(ctx.warehouse)
-    merged = MergedRows(ctx.warehouse, store.table.name, ctx.sources.path("campaign"), ["id", "updated_on"])
-    _merge_new(store, merged, ctx.sources.campaign, "updated_on", months)
+    """Brings the current-call table up to date from the call log, in updated_on batches.
+
+    Only rows newer than the stored calls are appended, so a run that was stopped goes on
+    after its last batch.
+    """
+    store, source = CurrentCalls(ctx.warehouse), ctx.sources.path("campaign")
+    if not store.holds(source):
+        store.restart(source)
+    with ctx.step(store.unseen(ctx.sources.campaign)) as rows:
+        for batch in () if rows.isEmpty() else replay(rows, "updated_on", months):
+            store.merge(batch)
+    store.compact()
     return store.read()
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hearken.operators import corrections as cr
+from hearken.operators import cube as cb
 from hearken.operators import lessons as ls
 from hearken.operators import listening as lg
 from hearken.operators import phones as ph
@@ -128,3 +129,9 @@ def phone_history_refresh(ctx: JobContext) -> DataFrame:
     with (ctx.step(ph.phone_periods(src.experience)) as periods,
           ctx.step(sc.dialled_calls(src.campaign).select("user_id", "program_id", "attempted_timestamp", "status")) as calls):
         return ctx.write(ph.phone_history(periods, calls), names.PHONE_HISTORY)
+
+
+def engagement_cube(ctx: JobContext) -> DataFrame:
+    """Writes the cells of all dimensions, which answer any further slice, and the slices by up to two; returns these."""
+    cells = ctx.write(cb.engagement_cells(ctx.listening_fact(), ctx.sources.users), names.ENGAGEMENT_CELLS)
+    return ctx.write(cb.slices(cells, cb.up_to_two()), names.ENGAGEMENT_SLICES)

@@ -51,3 +51,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(jpath, False).close()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes in all files of a folder; 0 if it doesn't exist."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength()) if fs.exists(jpath) else 0

@@ -153,16 +153,13 @@ def status_counts(run: StreamRun) -> DataFrame:
 
 # Keyed merge ---------------------------------------------------------------------
 
-def upsert_calls(run: StreamRun, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Keeps the latest version of every call, merging each micro-batch by id."""
-    store = CurrentCalls(run.sink, buckets=buckets)
+def upsert_calls(run: StreamRun) -> DataFrame:
+    """Keeps the latest version of every call, appending each micro-batch to a change log."""
+    store = CurrentCalls(run.sink)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            store.merge(batch)
-        finally:
-            batch.unpersist()
+        store.merge(batch)
+        store.compact()
 
     run.start(run.stream().writeStream.foreachBatch(write))
     return store.read()

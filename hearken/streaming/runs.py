@@ -21,7 +21,7 @@ from hearken.streaming import jobs as sj
 from hearken.streaming.source import source_identity
 
 # Bumped whenever a job's stored layout changes, so old checkpoints are not reused.
-LAYOUT = "2"
+LAYOUT = "3"
 
 
 def stream_run(spark: SparkSession, source_dir: str, job: str,

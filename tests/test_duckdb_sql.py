@@ -8,13 +8,16 @@ import pytest
 
 from hearken.operators import closing as cl
 from hearken.operators import corrections as cr
+from hearken.operators import cube as cb
 from hearken.operators import dimensions as dims
 from hearken.operators import lessons as ls
 from hearken.operators import listening as lg
 from hearken.operators import phones as ph
 from hearken.operators import quality as qa
+from hearken.operators import references as rf
 from hearken.operators import reports as rp
 from hearken.operators import schedule as sc
+from hearken.operators import silence as si
 from hearken.plans import jobs, refresh
 
 SOURCES = ("channel", "partner", "programseq", "content", "users", "experience", "campaign", "planned_call",
@@ -24,6 +27,9 @@ CASES = {
     "corrected_listening_refresh": (jobs.corrected_listening_refresh, cr.CORRECTED_LISTENING_REFRESH_SQL),
     "schedule_reconciliation": (jobs.schedule_reconciliation, sc.SCHEDULE_RECONCILIATION_SQL),
     "phone_history_refresh": (jobs.phone_history_refresh, ph.PHONE_HISTORY_SQL),
+    "source_key_audit": (jobs.source_key_audit, rf.SOURCE_KEY_AUDIT_SQL),
+    "calls_since_last_completed": (jobs.calls_since_last_completed, si.CALLS_SINCE_LAST_COMPLETED_SQL),
+    "unknown_share_audit": (jobs.unknown_share_audit, qa.UNKNOWN_SHARE_AUDIT_SQL),
     "month_close_drift": (jobs.month_close_drift, cl.MONTH_CLOSE_DRIFT_SQL),
     "user_channels": (jobs.user_channels, dims.USER_CHANNELS_SQL),
     "program_lengths": (jobs.program_lengths, dims.PROGRAM_LENGTHS_SQL),
@@ -129,3 +135,12 @@ def test_job_matches_duckdb_sql(spark, folder, con, name):
     want = res.fetchall()
     assert normalised(got) == normalised(want)
     assert not any(isinstance(v, float) and math.isnan(v) for r in got for v in r)
+
+
+def test_cube_matches_duckdb_sql_with_users_estimated(spark, folder, con):
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in jobs.engagement_cube(spark, folder).collect()}
+    want = {r[:6]: r[6:] for r in con.execute(cb.ENGAGEMENT_SLICES_SQL).fetchall()}
+    assert got.keys() == want.keys()
+    assert normalised(v[:3] for v in got.values()) == normalised(v[:3] for v in want.values())
+    errors = sorted(abs(got[k][3] - want[k][3]) / want[k][3] for k in want)
+    assert errors[-1] < 0.15 and errors[int(0.99 * len(errors))] < 0.05

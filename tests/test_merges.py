@@ -35,7 +35,7 @@ def test_merge_latest_replay_changes_nothing(calls):
 
 
 def test_current_calls_any_split_and_order(spark, calls, tmp_path):
-    store = CurrentCalls(Warehouse(spark, str(tmp_path)), buckets=4)
+    store = CurrentCalls(Warehouse(spark, str(tmp_path)))
     parts = calls.randomSplit([1.0, 1.0, 1.0], seed=7)
     for p in reversed(parts):
         store.merge(p)
@@ -170,15 +170,36 @@ def test_backfill_restarts_when_its_table_is_gone(spark, small_dir, calls, tmp_p
     assert rows(merges.call_fact_upsert(ctx, months=12)) == want
 
 
-def test_compaction_keeps_rows_and_folds_files(spark, calls, tmp_path):
+def test_small_batches_rewrite_nothing_until_changes_are_large(spark, calls, tmp_path):
     import glob
+    import os
+
+    store = CurrentCalls(Warehouse(spark, str(tmp_path)))
+    files = lambda: {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{tmp_path}/**/*.parquet", recursive=True)}
+    most, few = calls.where("id % 50 > 0"), calls.where("id % 50 = 0")
+    store.merge(most)
+    assert store.compact() and not store.compact()  # nothing is left to fold in
+    opened, before = store.read(), files()
+    store.merge(few)
+    store.merge(few)  # replayed batch
+    assert before.items() <= files().items() and not store.compact()
+    assert rows(store.read()) == rows(latest_versions(calls))
+    assert store.compact(share=0.001)
+    assert rows(store.read()) == rows(latest_versions(calls))
+    assert rows(opened) == rows(latest_versions(most))  # a reader of the old version goes on
+    assert store.unseen(calls).isEmpty()
 
-    store = CurrentCalls(Warehouse(spark, str(tmp_path)), buckets=4)
-    for part in calls.randomSplit([1.0] * 6, seed=11):
+
+def test_compaction_of_buckets_keeps_rows_and_folds_files(spark, small_dir, tmp_path):
+    import glob
+
+    exp = read_source(spark, small_dir, "experience")
+    store = ProgramStarts(Warehouse(spark, str(tmp_path)), buckets=4)
+    for part in exp.randomSplit([1.0] * 6, seed=11):
         store.merge(part)
     before = rows(store.read())
-    files = lambda: len(glob.glob(str(tmp_path / "campaign_current" / "bucket=*" / "*.parquet")))
+    files = lambda: len(glob.glob(str(tmp_path / "program_experience" / "bucket=*" / "*.parquet")))
     many = files()
     store.table.compact()
-    assert rows(store.read()) == before == rows(latest_versions(calls))
+    assert rows(store.read()) == before == rows(dims.program_starts(exp))
     assert files() <= 4 < many

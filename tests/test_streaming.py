@@ -71,7 +71,7 @@ def test_ingest_keeps_the_multiset(spark, landing, calls, tmp_path):
 
 
 def test_upsert_keeps_latest_versions(spark, landing, calls, tmp_path):
-    _, out = run_twice(spark, landing, tmp_path, sj.upsert_calls, buckets=8)
+    _, out = run_twice(spark, landing, tmp_path, sj.upsert_calls)
     assert rows(out) == rows(latest_versions(calls))
 
 
