@@ -10,6 +10,7 @@ other tokenizer, and for text the rule does not cover, whole texts are encoded.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -54,7 +55,11 @@ def pieces(text: str) -> list[str]:
 
 @lru_cache(maxsize=2)
 def worker_encoder(spec: str, counts_only: bool = False) -> PieceEncoder:
-    """The encoder that a worker keeps, with its cache, from task to task."""
+    """The encoder that a worker keeps, with its cache, from task to task.
+
+    Spark runs a worker for every core, so the library's own threads would only get in each other's way.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceEncoder(spec)
 
 
