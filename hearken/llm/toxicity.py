@@ -1,8 +1,10 @@
 """Toxic documents and the sentences at fault, learnt from document labels alone.
 
 Multiple-instance learning: every sentence gets a probability from the words in it, and a
-document is toxic unless all its sentences are clean (noisy-or).  The model is fitted to
-document labels, yet its parts score sentences, so it also shows where the offence lies.
+document is toxic unless all its sentences are clean (noisy-or).  Some documents are toxic for
+no known word.  That chance counts once for each document, and only sentences above it add to
+the score, each once, so a long clean text scores like a short one.  The model is fitted to document
+labels, yet its parts score sentences, so it also shows where the offence lies.
 """
 
 from __future__ import annotations
@@ -45,6 +47,12 @@ class SentenceModel:
             found.append((sentence.start(), sentence.end(), 1 / (1 + np.exp(-odds)) if words else self.clean))
         return found or [(0, 0, self.clean)]
 
+    def score(self, text: str, found: list[tuple[int, int, float]]) -> float:
+        """Probability that a text with these ``sentences`` is toxic.  A sentence that repeats counts once."""
+        leak, different = np.log1p(-self.clean), {text[a:b].strip(): p for a, b, p in found}
+        above = np.log1p([-min(p, 1 - 1e-12) for p in different.values()]) - leak
+        return float(-np.expm1(leak + np.minimum(above, 0).sum()))
+
     @property
     def clean(self) -> float:
         return float(1 / (1 + np.exp(-self.bias)))
@@ -72,17 +80,15 @@ def fit(texts: list[str], toxic: list[int], toxic_share: float | None = None) ->
     words = sorted(w for w, n in seen.items() if n >= LEAST_DOCS and apart(w) >= DEVIATIONS)
     place = {w: i for i, w in enumerate(words)}
 
-    # Sentences without any of these words differ in nothing: they are counted, not listed.
-    plain, owner, rows, columns = np.zeros(len(texts)), [], [], []
+    # Sentences without any of these words add nothing.
+    owner, rows, columns = [], [], []
     for doc, text in enumerate(texts):
-        for sentence in SENTENCE.findall(text.lower()) or [""]:
+        for sentence in dict.fromkeys(map(str.strip, SENTENCE.findall(text.lower()))):
             found = [place[w] for w in place.keys() & WORD.findall(sentence)]
             if found:
                 rows += [len(owner)] * len(found)
                 columns += found
                 owner.append(doc)
-            else:
-                plain[doc] += 1
     owner, rows, columns = (np.array(x, dtype=int) for x in (owner, rows, columns))
     weight = np.ones(len(texts))
     if toxic_share:
@@ -93,13 +99,14 @@ def fit(texts: list[str], toxic: list[int], toxic_share: float | None = None) ->
     for step in range(1, STEPS + 1):
         odds = parameters[-1] + np.bincount(rows, parameters[columns], len(owner))
         p, p_plain = 1 / (1 + np.exp(-odds)), 1 / (1 + np.exp(-parameters[-1]))
-        # log of the probability that no sentence is toxic; log(1 - p) = -log(1 + exp(odds))
-        none = -np.bincount(owner, np.logaddexp(0, odds), len(texts)) - plain * np.logaddexp(0, parameters[-1])
+        above, leak = odds >= parameters[-1], np.logaddexp(0, parameters[-1])
+        # log of the probability that nothing is toxic; log(1 - p) = -log(1 + exp(odds))
+        none = -np.bincount(owner, above * (np.logaddexp(0, odds) - leak), len(texts)) - leak
         none = np.minimum(none, -1e-9)
         slope = np.where(labels > 0, np.exp(none) / -np.expm1(none), -1.0) * weight
-        by_sentence = slope[owner] * p
-        gradient = np.append(np.bincount(columns, by_sentence[rows], len(words)),
-                             by_sentence.sum() + (slope * plain).sum() * p_plain) / len(texts)
+        by_sentence = slope[owner] * above
+        gradient = np.append(np.bincount(columns, (by_sentence * p)[rows], len(words)),
+                             (by_sentence * (p - p_plain)).sum() + slope.sum() * p_plain) / len(texts)
         gradient[:-1] -= DECAY * parameters[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         parameters += RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -150,9 +157,9 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
         for batch in batches:
             scores, offending = [], []
             for text in batch.column("text"):
-                found = model.sentences(text.as_py() or "")
-                clean = np.log1p([-min(p, 1 - 1e-12) for _, _, p in found]).sum()
-                scores.append(-np.expm1(clean))
+                text = text.as_py() or ""
+                found = model.sentences(text)
+                scores.append(model.score(text, found))
                 offending.append([{"start": a, "end": b, "score": p} for a, b, p in found if p >= 0.5])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(scores, pa.float64()), pa.array(offending, spans)],

@@ -231,6 +231,11 @@ def test_toxic_sentences_are_learnt_from_document_labels(spark):
     assert sum(right) / len(right) > 0.95 and all(0 <= r.score <= 1 for r in rows)
     bad = next(r for r in rows if r.offending)
     assert re.search("zorgle|quibblat", bad.text[bad.offending[0].start:bad.offending[0].end])
+    # Long clean texts, of one sentence or of many, score like short ones.
+    model = toxicity.learn_toxicity(table, labels)
+    score = lambda text: model.score(text, model.sentences(text))
+    clean = ". ".join(make(i) for i in range(401, 3000) if i % 3)
+    assert max(score(clean), score(". ".join([make(401)] * 4000))) < 0.1 < 0.9 < score(f"{clean}. It is zorgle. {clean}")
     flat = toxicity.learn_toxicity(table, labels.where("toxic = 0"))  # nothing to tell apart
     assert not flat.weights and flat.clean < 0.5
 
