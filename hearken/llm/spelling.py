@@ -50,7 +50,7 @@ def word_counts(texts: DataFrame, least_letters: int = LEAST_LETTERS) -> DataFra
 
 
 def letter_counts(words: list[str]) -> np.ndarray:
-    """How often a word has each of a to z, and any other letter; counts end at 127.
+    """How often a word has each of a to z, and any other letter; counts end at 2.
 
     Putting letters together or ending counts never makes two words differ by more.
     """
@@ -58,7 +58,7 @@ def letter_counts(words: list[str]) -> np.ndarray:
     joined = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64) - ord("a")
     np.add.at(counts, (np.repeat(np.arange(len(words)), [len(w) for w in words]),
                        np.where((joined >= 0) & (joined < 26), joined, 26)), 1)
-    return np.minimum(counts, 127).astype(np.int8)
+    return np.minimum(counts, 2).astype(np.int8)
 
 
 def blocks(words: DataFrame) -> DataFrame:
@@ -105,23 +105,31 @@ def box_gap(low: Column, high: Column, other_low: Column, other_high: Column) ->
                        lambda total, gap: total + gap)
 
 
+def bits(counts: np.ndarray) -> np.ndarray:
+    """Each row of letter counts as one number with as many bits set for a letter as it occurs.
+
+    Two rows differ by as much as their numbers differ in bits.
+    """
+    places = np.arange(27, dtype=np.uint64)
+    return sum(((counts >= n).astype(np.uint64) << (2 * places + np.uint64(n - 1))).sum(axis=1, dtype=np.uint64) for n in (1, 2))
+
+
 def within(tree: Tree, points: np.ndarray, sought: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (row of ``sought``, row of ``points``) that differ by at most ``radius``; ``tree`` holds ``points``.
+    """All pairs (row of ``sought``, row of ``points``) that differ by at most ``radius``.
 
-    Sums stay in 8 bits for speed.  A large one may wrap round, so a few pairs further apart come along.
+    Both are ``bits``, and so are the boxes of ``tree``, which holds ``points``.
     """
-    total = lambda gaps: np.einsum("ij->i", gaps)
     rows, nodes = np.arange(len(sought)), np.zeros(len(sought), dtype=np.int64)
     for level, (low, high) in enumerate(zip(tree.low, tree.high, strict=True)):
         own = sought[rows]
-        near = total(np.maximum(np.maximum(low[nodes] - own, own - high[nodes]), 0)) <= radius
+        near = np.bitwise_count((low[nodes] & ~own) | (own & ~high[nodes])) <= radius
         rows, nodes = rows[near], nodes[near]
         if level < tree.depth:
             rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + [0, 1]).ravel()
     found = tree.leaves()[nodes]
     rows, found = np.repeat(rows, found.shape[1]), found.ravel()
     rows, found = rows[found < len(points)], found[found < len(points)]
-    near = total(np.abs(points[found] - sought[rows])) <= radius
+    near = np.bitwise_count(points[found] ^ sought[rows]) <= radius
     return rows[near], found[near]
 
 
@@ -163,8 +171,9 @@ def compared(a: pa.Array, counts_a: pa.Array, b: pa.Array, counts_b: pa.Array):
     """Near words between two blocks, or within one, in both directions."""
     words_a, words_b = a.to_pylist(), b.to_pylist()
     same, radius = words_a[0] == words_b[0], 2 if len(words_a[0]) == len(words_b[0]) else 1
-    sought, points = (letter_counts(w) for w in (words_a, words_b))
-    tree = grow(points, LEAF)
+    counts = letter_counts(words_b)
+    tree, sought, points = grow(counts, LEAF), bits(letter_counts(words_a)), bits(counts)
+    tree = Tree(tree.order, *([bits(box) for box in side] for side in (tree.low, tree.high)))
     letters = lambda words: np.array(words).view(np.uint32).reshape(len(words), -1)
     letters_a, letters_b = letters(words_a), letters(words_b)
     step = max(1, min(LOOKUP, BLOCK_LETTERS // len(words_a[0])))
