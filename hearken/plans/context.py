@@ -36,6 +36,8 @@ CLEAN_CALLS = "campaign_clean"
 QUARANTINED_CALLS = "campaign_quarantine"
 CURRENT_CALLS = "campaign_current"
 RAW_CALLS = "campaign_raw"
+ENROLLED_CALLS = "enrolled_call"
+WAITING_CALLS = "waiting_call"
 RECONCILED_LESSONS = "lesson_outcome"
 QUARANTINED_PLAN = "planned_call_quarantine"
 UNPLANNED_CALLS = "unplanned_call"

@@ -16,7 +16,7 @@ table holds, so later runs merge only new rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -33,25 +33,27 @@ from hearken.sources.warehouse import Warehouse
 DEFAULT_BUCKETS = 64
 
 
-class CurrentCalls:
-    """The current version of every call, kept as a change log.
+class ChangeLog:
+    """A table with one row per key, to which changed rows are appended.
 
-    Changed rows are appended as new files beside a published table that holds one row per
-    call; no stored file is rewritten.  Reading resolves both to the latest versions.  Once the
-    changes are large beside the table, ``compact`` publishes what they resolve to as its next
-    version, so all compactions together write the table a bounded number of times for each
-    time it doubles.  Appending rows again changes nothing.  One writer at a time.
+    Changes are new files beside a published table; no stored file is rewritten.  Reading
+    resolves both to one row per key with ``resolve``, which must give the same row in any
+    order and for any repetition of the changes.  Once the changes are large beside the table,
+    ``compact`` publishes what they resolve to as its next version, so all compactions together
+    write the table a bounded number of times for each time it doubles.  One writer at a time.
     """
 
     CHANGES = "_changes"  # lies inside the version that the changes belong to
 
-    def __init__(self, warehouse: Warehouse, name: str = CURRENT_CALLS):
+    def __init__(self, warehouse: Warehouse, name: str, schema: T.StructType,
+                 resolve: Callable[[DataFrame], DataFrame]):
         self.warehouse = warehouse
         self.name = name
-        self.schema = SOURCE_SCHEMAS["campaign"]
+        self.schema = schema
+        self.resolve = resolve
 
     def restart(self, source: str = "") -> None:
-        """Start with no calls, to be filled from ``source``."""
+        """Start with no rows, to be filled from ``source``."""
         spark = self.warehouse.spark
         self.warehouse.publish(spark.createDataFrame([], self.schema), self.name)
         self.warehouse.publish(spark.createDataFrame([(source,)], "source string"), f"{self.name}_source")
@@ -66,13 +68,15 @@ class CurrentCalls:
         return f"{self.warehouse.location(self.name)}/{self.CHANGES}"
 
     def merge(self, batch: DataFrame) -> None:
-        """Append the latest versions of a batch of call rows."""
+        """Append what a batch of rows resolves to."""
         if not self.warehouse.exists(self.name):
             self.restart()
-        latest_versions(batch.select(*CALL_COLUMNS)).write.mode("append").parquet(self._changes())
+        self.resolve(batch.select(*self.schema.names)).write.mode("append").parquet(self._changes())
 
-    def _stored(self) -> DataFrame:
-        """Every row of table and changes, several for some calls."""
+    def stored(self) -> DataFrame:
+        """Every row of table and changes, several for some keys."""
+        if not self.warehouse.exists(self.name):
+            return self.warehouse.spark.createDataFrame([], self.schema)
         reader, folders = self.warehouse.spark.read.schema(self.schema), [self.warehouse.location(self.name)]
         if fs.exists(self.warehouse.spark, self._changes()):
             folders.append(self._changes())
@@ -81,13 +85,7 @@ class CurrentCalls:
     def read(self) -> DataFrame:
         if not self.warehouse.exists(self.name):
             return self.warehouse.spark.createDataFrame([], self.schema)
-        return latest_versions(self._stored()) if fs.exists(self.warehouse.spark, self._changes()) else self._stored()
-
-    def unseen(self, calls: DataFrame) -> DataFrame:
-        """Rows of ``calls`` that are newer than the stored version of their call, or of a new call."""
-        stored = self._stored().groupBy("id").agg(F.max("updated_on").alias("stored_on"))
-        return (calls.join(stored, "id", "left")
-                .where(F.col("stored_on").isNull() | (F.col("updated_on") > F.col("stored_on"))).select(*CALL_COLUMNS))
+        return self.resolve(self.stored()) if fs.exists(self.warehouse.spark, self._changes()) else self.stored()
 
     def compact(self, share: float = 0.25) -> bool:
         """Fold the changes in if their files hold more than ``share`` of the table's bytes; tells whether it did."""
@@ -98,6 +96,19 @@ class CurrentCalls:
         return True
 
 
+class CurrentCalls(ChangeLog):
+    """The current version of every call."""
+
+    def __init__(self, warehouse: Warehouse, name: str = CURRENT_CALLS):
+        super().__init__(warehouse, name, SOURCE_SCHEMAS["campaign"], latest_versions)
+
+    def unseen(self, calls: DataFrame) -> DataFrame:
+        """Rows of ``calls`` that are newer than the stored version of their call, or of a new call."""
+        stored = self.stored().groupBy("id").agg(F.max("updated_on").alias("stored_on"))
+        return (calls.join(stored, "id", "left")
+                .where(F.col("stored_on").isNull() | (F.col("updated_on") > F.col("stored_on"))).select(*CALL_COLUMNS))
+
+
 class ProgramStarts:
     """Earliest non-NULL start date per (user_id, program_id), merged batch by batch."""
 

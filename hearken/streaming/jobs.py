@@ -14,6 +14,9 @@ Three patterns are used:
   touches.  Every merge is idempotent, so a micro-batch replayed after a
   failure changes nothing.
 
+One job (``match_enrolments``) reads two tables as one stream, so a micro-batch may hold
+rows of either or both.
+
 Each job runs with the ``availableNow`` trigger by default: it processes
 what has landed, in as many micro-batches as the source limits allow, and
 stops.  Pass another trigger to keep it running.
@@ -31,12 +34,13 @@ from hearken.functions.calendar import month_index
 from hearken.operators.lessons import COMPLETED
 from hearken.operators.merge import replace_by_key
 from hearken.plans.context import MONTH_PARTITION, JobContext
+from hearken.plans.enrolled import EnrolledCalls
 from hearken.plans.incremental import MonthlyEngagementStore
 from hearken.plans.merges import CurrentCalls
 from hearken.plans.store import BUCKET, PartitionedTable, with_bucket
 from hearken.sources.catalog import SOURCE_SCHEMAS
 from hearken.sources.warehouse import Warehouse
-from hearken.streaming.source import call_stream, event_time, utc_day
+from hearken.streaming.source import event_time, table_stream, utc_day
 
 DEFAULT_BUCKETS = 64
 
@@ -53,7 +57,7 @@ class StreamRun:
     trigger: dict | None = None
 
     def stream(self) -> DataFrame:
-        return call_stream(self.spark, self.source, self.max_files_per_trigger)
+        return table_stream(self.spark, self.source, max_files_per_trigger=self.max_files_per_trigger)
 
     def start(self, writer) -> None:
         writer = writer.option("checkpointLocation", self.checkpoint)
@@ -235,3 +239,33 @@ def monthly_engagement(run: StreamRun, ctx: JobContext) -> MonthlyEngagementStor
     if not keeps_running:
         store.refresh_chart()
     return store
+
+
+def match_enrolments(run: StreamRun, enrolment_source: str) -> EnrolledCalls:
+    """Matches calls with enrolments as both arrive; calls wait until their enrolment does.
+
+    Both tables are read by one query with one checkpoint, so calls and enrolments are never
+    merged at the same time.  The two result tables are published when a run ends, or after
+    every micro-batch of one that keeps running.
+    """
+    calls = run.stream().select(*EnrolledCalls.CALL_COLUMNS)
+    enrolments = table_stream(run.spark, enrolment_source, "experience", run.max_files_per_trigger).select(
+        *EnrolledCalls.ENROLMENT_COLUMNS)
+    both = calls.select(F.struct("*").alias("call"), F.lit(None).cast(enrolments.schema).alias("enrolment")).unionByName(
+        enrolments.select(F.lit(None).cast(calls.schema).alias("call"), F.struct("*").alias("enrolment")))
+    store = EnrolledCalls(run.sink)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            store.merge(batch.where("call is not null").select("call.*"),
+                        batch.where("enrolment is not null").select("enrolment.*"))
+        finally:
+            batch.unpersist()
+        if run.trigger:
+            store.publish()
+
+    run.start(both.writeStream.foreachBatch(write))
+    if not run.trigger:
+        store.publish()
+    return store

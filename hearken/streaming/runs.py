@@ -24,18 +24,18 @@ from hearken.streaming.source import source_identity
 LAYOUT = "3"
 
 
-def stream_run(spark: SparkSession, source_dir: str, job: str,
-               max_files_per_trigger: int | None = None) -> tuple[JobContext, sj.StreamRun]:
+def stream_run(spark: SparkSession, source_dir: str, job: str, max_files_per_trigger: int | None = None,
+               others: tuple[str, ...] = ()) -> tuple[JobContext, sj.StreamRun]:
+    """A run over the call log; ``others`` names the tables that the job also reads as streams."""
     ctx = JobContext.open(spark, source_dir)
     source = ctx.sources.path("campaign")
-    identity = source_identity(spark, source)
+    identity = "\x00".join(source_identity(spark, ctx.sources.path(table)) for table in ("campaign", *others))
     key = hashlib.sha1(f"{identity}\x00{LAYOUT}".encode()).hexdigest()[:16]
     sink = Warehouse(spark, ctx.warehouse.path(f"streams/{job}/{key}"))
     checkpoint = sink.path("_checkpoint")
     return ctx, sj.StreamRun(spark, source, checkpoint, sink, max_files_per_trigger)
 
 
-
 def streaming_call_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lands every call-log row in the raw call table, exactly once across restarts."""
     _, run = stream_run(spark, source_dir, "call_ingest")
@@ -95,3 +95,9 @@ def streaming_tier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx, run = stream_run(spark, source_dir, "monthly_engagement")
     store = sj.monthly_engagement(run, ctx)
     return run.sink.read(store.chart_name)
+
+
+def streaming_enrolled_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls with the start of their enrolment; others wait in a table of their own until it arrives."""
+    ctx, run = stream_run(spark, source_dir, "enrolled_calls", others=("experience",))
+    return sj.match_enrolments(run, ctx.sources.path("experience")).enrolled()

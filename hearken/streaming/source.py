@@ -1,4 +1,4 @@
-"""The call-log stream."""
+"""Source tables as streams."""
 
 from __future__ import annotations
 
@@ -35,10 +35,10 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def call_stream(spark: SparkSession, path: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The call log as a stream, under its declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS["campaign"])
+def table_stream(spark: SparkSession, path: str, table: str = "campaign",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A source table as a stream, under its declared schema."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(spark, path))
