@@ -1,9 +1,9 @@
 """Main text of web pages by the distribution of text over their blocks.
 
-Markup is stripped to a list of text blocks in page order, each with a weight: the length
-of its text, nothing for links and for parts that are marked as no article (menus, adverts,
-comments, ...).  Sums over sliding windows of blocks surge where the main text begins and
-dive to zero where it ends; the text between is kept whole.
+Markup is stripped to a list of text blocks in page order, each with a weight: the length of
+its text outside links, more where the page marks an article, and nothing in surroundings
+(menus, adverts, comments, ...).  Sums over sliding windows of blocks surge where a main text
+begins and dive to zero where it ends; the text between is kept whole.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,29 @@ UNSEEN = {"script", "style", "noscript", "template", "svg", "iframe", "object",
 RAW = {"script", "style", "textarea", "title", "iframe"}
 #: Elements that surround an article.
 AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select"}
-#: Words in class, id or role that mark an element as surroundings.
+#: Words that mark an element as surroundings if its class, id or role is made of them and ``LAYOUT`` words.
 AROUND_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb",
     "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies",
-    "disqus", "footer", "gdpr", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation",
-    "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "search", "share",
-    "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+    "disqus", "footer", "gdpr", "header", "masthead", "menu", "modal", "nav", "navigation", "newsletter",
+    "notice", "pagination", "popup", "promo", "related", "replies", "respond", "search", "share", "sharing",
+    "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+LAYOUT = {
+    "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "column", "container", "content", "form",
+    "group", "inner", "item", "items", "left", "link", "links", "list", "main", "outer", "page", "panel", "post",
+    "posts", "right", "row", "section", "site", "text", "thread", "top", "wrap", "wrapper"}
+#: Of these words, the ones that an article may use for parts of itself.
+OWN_WORDS = {"banner", "header"}
+
+
+def made_of(marks: set[str]) -> re.Pattern:
+    """Names such as ``comments``, ``comment-list`` or ``commentlist2``, but not ``has-comments``."""
+    mark, layout = "|".join(sorted(marks)), "|".join(sorted(LAYOUT))
+    return re.compile(rf"(?:(?:{layout})[-_\d]*)*(?:{mark})[-_\d]*(?:(?:{mark}|{layout})[-_\d]*)*")
+
+
+AROUND_NAME, AROUND_NAME_IN_ARTICLE = made_of(AROUND_WORDS), made_of(AROUND_WORDS - OWN_WORDS)
+
 #: Elements that part blocks of text.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog",
@@ -62,9 +79,13 @@ def surrounds(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in ("html", "body", "main", "header") or "=" not in attributes:
         return False
-    words = {word for values in ATTRIBUTE.findall(attributes)
-             for word in re.split(r"[^a-z]+", "".join(values).lower())}
-    return bool(words & (AROUND_WORDS - {"header", "banner"} if in_article else AROUND_WORDS))
+    return any(names_surroundings(name, in_article) for values in ATTRIBUTE.findall(attributes)
+               for name in "".join(values).lower().split())
+
+
+@lru_cache(maxsize=10_000)
+def names_surroundings(name: str, in_article: bool) -> bool:
+    return bool((AROUND_NAME_IN_ARTICLE if in_article else AROUND_NAME).fullmatch(name))
 
 
 def blocks(page: str) -> list[Block]:
@@ -118,25 +139,35 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def main_text(page: str | None) -> str:
-    """The blocks between surge and dive points, one per line; empty if a page has no text.
+def surging(weights: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches of blocks that hold a main text.
 
-    Where a page marks an article, only its text weighs; otherwise text outside links does.
-    A stretch of blocks ends where a whole window weighs nothing.  It is main text if the
-    page marks it, if one of its windows holds ``SURGE`` characters, or if none weighs more.
+    A stretch begins and ends with a block of some weight, and ends where a whole window
+    weighs nothing.  It counts if one of its windows weighs ``SURGE``, or if none weighs more.
     """
-    found = blocks(page or "")
-    marked = any(b.article and b.text for b in found)
-    weights = np.array([len(b.text) * b.article if marked else b.plain for b in found], dtype=int)
     heavy = np.flatnonzero(weights)
     if not len(heavy):
-        return ""
+        return []
     sums = np.convolve(weights, np.ones(WINDOW, dtype=int))
     stretches = [(s[0], s[-1] + 1) for s in np.split(heavy, np.flatnonzero(np.diff(heavy) > WINDOW) + 1)]
     peaks = [sums[a:b + WINDOW - 1].max() for a, b in stretches]
-    least = 1 if marked else min(SURGE, max(peaks))
-    return "\n".join(b.text for (start, end), peak in zip(stretches, peaks, strict=True) if peak >= least
-                     for b in found[start:end] if b.text and (b.article or not marked))
+    return [stretch for stretch, peak in zip(stretches, peaks, strict=True) if peak >= min(SURGE, max(peaks))]
+
+
+def main_text(page: str | None) -> str:
+    """The blocks between surge and dive points, one per line; empty if a page has no text.
+
+    Text that the page marks as an article and other text are searched apart, and the one
+    whose stretches weigh more is the main text.  The mark adds ``SURGE`` to each block, so
+    short parts of an article stay, but a marked teaser doesn't outweigh a story beside it.
+    """
+    found = blocks(page or "")
+    marked = np.array([b.article for b in found], dtype=bool)
+    weights = np.array([len(b.text) + SURGE if b.article and b.text else b.plain for b in found], dtype=int)
+    sides = [(article, surging(weights * (marked == article))) for article in (True, False)]
+    article, stretches = max(sides, key=lambda side: sum(
+        weights[a:b][marked[a:b] == side[0]].sum() for a, b in side[1]))
+    return "\n".join(b.text for start, end in stretches for b in found[start:end] if b.text and b.article == article)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -274,6 +274,39 @@ def test_main_text(spark):
     assert [r.text for r in extract_main_text(table).orderBy("page_id").collect()] == ["", "", "", "a b"]
 
 
+STORY = "<p>" + "</p><p>".join(words(seed, 40) for seed in range(60, 64)) + "</p>"
+STORY_TEXT = "\n".join(words(seed, 40) for seed in range(60, 64))
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<article><h2>Also new</h2><p>A teaser.</p></article><div>{STORY}</div>", STORY_TEXT),
+    (f"<article>{STORY}<p>end</p></article><div><p>{words(64, 30)}</p></div>", f"{STORY_TEXT}\nend"),
+    (f"<article>{STORY}<p class='share-price'>up 3</p><p id='search-engines'>find</p></article>",
+     f"{STORY_TEXT}\nup 3\nfind"),
+    (f"<div class='post has-comments'>{STORY}</div>", STORY_TEXT),
+    (f"<article>{STORY}<ol class='commentlist'><li>{words(65, 90)}</ol><div id='comment-12'>so true</div></article>",
+     STORY_TEXT),
+    (f"<article>{STORY}{'<div class=ad>buy</div>' * 9}<p>end</p></article>", f"{STORY_TEXT}\nend"),
+    ("<article></article><div class='comments'>nice</div>", ""),
+])
+def test_text_outweighs_marks(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_main_text_of_pages_put_together_at_random(seed):
+    pick = random.Random(seed)
+    around = ["<nav><a href='/'>Home</a> and more</nav>", "<div class='Side sidebar-left'><p>Read this</div>",
+              "<script>if (a < b) '<p>no</p>'</script>", "<!-- <p>no</p> -->", "<form>Your name <input></form>",
+              f"<section id=comments><p>{words(seed, 50)}</section>", "<style>p{}</style>", "<aside>By the way</aside>"]
+    parts = [words(1000 * seed + n, pick.randint(1, 60)) for n in range(pick.choice([5, 30, 3000]))] + [words(seed, 60)]
+    tag = pick.choice(["article", "main", "div"])
+    story = "".join(f"<p>{part.replace(' ', pick.choice([' ', '&#32;', chr(10), ' <b></b> ']))}</p>"
+                    + (pick.choice(around) if pick.random() < 0.2 else "") for part in parts)
+    page = "".join(pick.choices(around, k=4)) + f"<{tag}>{story}</{tag}>" + "".join(pick.choices(around, k=4))
+    assert main_text(page) == "\n".join(parts)
+
+
 def test_empty_tables(spark, docs, vocabulary, tmp_path):
     none = docs.limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
