@@ -5,11 +5,14 @@ documents share, near-duplicates but for one of each group, and documents that h
 passages.  What is left is packed into sequences.
 
 A stage takes a session, documents and the folder of the source tables.  All but the last
-return documents with the same columns.  Null and empty texts pass every filter.
+return documents with the same columns, whatever these are called.  Null and empty texts pass
+every filter.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,26 +24,37 @@ from hearken.llm.stages import Steps
 from hearken.llm.toxicity import learn_toxicity, score_toxicity
 
 
+def on_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` after ``step``, which sees all but id and text under private names.
+
+    So no column of the documents is taken for a result of the step, or replaced by one.
+    """
+    private = {name: f"_own_{place}" for place, name in enumerate(docs.columns) if name not in ("doc_id", "text")}
+    return step(docs.withColumnsRenamed(private)).select(
+        *[F.col(private.get(name, name)).alias(name) for name in docs.columns])
+
+
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     model = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return on_texts(docs, lambda own: score_toxicity(own, model).where("score < 0.5"))
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that three or more share; ``n_chars`` follows the text."""
-    return drop_shared_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    kept = on_texts(docs, drop_shared_lines)
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    return on_texts(docs, drop_near_duplicates)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    found = find_benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return on_texts(docs, lambda own: find_benchmark_leaks(own, benchmark).where(F.size("leaks") == 0))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
