@@ -2,7 +2,8 @@
 
 Normalised lines are exploded and hashed, distinct documents are counted per hash, and
 the positions of lines over the threshold go back to their documents, whose other lines
-are joined again in order.  Whole texts are shuffled once, lines only as 128-bit hashes.
+are joined again in order.  Whole texts are shuffled once, lines only as 128-bit hashes, and
+those of very frequent lines not at all.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearken.llm.even_joins import even_join
 from hearken.llm.stages import Steps
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -42,10 +44,11 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = 20, least_docs: int =
         .where(F.char_length("key") >= least_chars)
         .select("document", "version", "position", F.xxhash64("key").alias("hash"),
                 F.xxhash64(F.lit(1), "key").alias("hash2")), "lines")
-    shared = (lines.groupBy("hash", "hash2", "document").agg(F.lit(1).alias("one"))
-              .groupBy("hash", "hash2").agg(F.count("one").alias("n_docs"), F.max("document").alias("keeper"))
-              .where(F.col("n_docs") >= least_docs))
-    dropped = (lines.join(shared, ["hash", "hash2"]).where("document != keeper")
+    shared = steps.write(
+        lines.groupBy("hash", "hash2", "document").agg(F.count("position").alias("n"))
+        .groupBy("hash", "hash2").agg(F.count("n").alias("n_docs"), F.sum("n").alias("n"), F.max("document").alias("keeper"))
+        .where(F.col("n_docs") >= least_docs), "shared")
+    dropped = (even_join(lines, shared, ["hash", "hash2"]).where("document != keeper")
                .groupBy("document", "version").agg(F.collect_set("position").alias("dropped")))
 
     # Bound as a lambda variable, the split text is made once per document.

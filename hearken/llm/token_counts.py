@@ -20,22 +20,26 @@ from hearken.llm.encoding import PieceEncoder, in_chunks, worker_encoder
 #: Pieces in the broadcast table, a few MB, and items each sketch follows.
 FREQUENT_PIECES = 20_000
 SKETCH_ITEMS = 65_536
-#: Sketches merged by one task of the first merge.
-SKETCHES_PER_TASK = 64
+#: Sketches merged into one.
+SKETCHES_MERGED = 64
 
 
 def frequent_pieces(docs: DataFrame, how_many: int = FREQUENT_PIECES,
                     tracked: int = SKETCH_ITEMS) -> list[str]:
     """The most frequent space-separated pieces of all texts, by sketches of bounded size.
 
-    Every task sketches its own rows; sketches are merged in two steps.
+    Every task sketches its own rows; sketches are merged a few at a time until one is left.
     """
     words = (docs.select(F.explode(F.split("text", " ")).alias("piece"))
              .where("piece != ''").withColumn("task", F.spark_partition_id()))
-    by_task = words.groupBy((F.col("task") / SKETCHES_PER_TASK).cast("int").alias("tasks")).agg(
-        F.expr(f"approx_top_k_accumulate(piece, {tracked})").alias("sketch"))
-    found = by_task.groupBy(F.lit(1)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")).select(
-        F.expr(f"approx_top_k_estimate(sketch, {how_many})").alias("top")).first()
+    group = lambda column: (F.col(column) / SKETCHES_MERGED).cast("int").alias("part")
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    sketches = words.groupBy(group("task")).agg(F.expr(f"approx_top_k_accumulate(piece, {tracked})").alias("sketch"))
+    left = docs.rdd.getNumPartitions() / SKETCHES_MERGED
+    while left > SKETCHES_MERGED:
+        sketches = sketches.groupBy(group("part")).agg(merged)
+        left /= SKETCHES_MERGED
+    found = sketches.groupBy(F.lit(1)).agg(merged).select(F.expr(f"approx_top_k_estimate(sketch, {how_many})").alias("top")).first()
     return [row["item"] for row in (found["top"] if found else ())]
 
 

@@ -274,6 +274,22 @@ def test_main_text(spark):
     assert [r.text for r in extract_main_text(table).orderBy("page_id").collect()] == ["", "", "", "a b"]
 
 
+@pytest.mark.parametrize("tasks", [1, 7, 70])
+def test_frequent_pieces_of_many_tasks(spark, monkeypatch, tasks):
+    monkeypatch.setattr(token_counts, "SKETCHES_MERGED", 4)  # several rounds of merges
+    table = spark.createDataFrame([("often " * (n % 3) + f"w{n % 90} most most most",) for n in range(900)], "text string")
+    assert token_counts.frequent_pieces(table.repartition(tasks), 2) == ["most", "often"]
+    assert token_counts.frequent_pieces(table.limit(0), 2) == []
+
+
+def test_a_line_of_most_documents_is_dropped_from_all_but_one(spark):
+    line = "This line is in every document of the table."
+    table = spark.createDataFrame([(n, f"{line}\n{line}\ntext {n}") for n in range(500)], "doc_id long, text string")
+    found = {row.doc_id: row for row in shared_lines.drop_shared_lines(table.repartition(5)).collect()}
+    assert {n: row.text for n, row in found.items()} == {n: f"text {n}" for n in range(499)} | {
+        499: f"{line}\n{line}\ntext 499"}
+
+
 STORY = "<p>" + "</p><p>".join(words(seed, 40) for seed in range(60, 64)) + "</p>"
 STORY_TEXT = "\n".join(words(seed, 40) for seed in range(60, 64))
 
