@@ -199,6 +199,26 @@ def join_components(steps: Steps, labels: DataFrame, links: DataFrame, name: str
     raise RuntimeError("components did not settle")
 
 
+def in_mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``bucket``, ``id`` and ``component`` of the members of buckets that hold several components."""
+    labelled = members.select("bucket", "id").join(labels, "id")
+    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("last"))
+    return labelled.join(mixed.where("least != last"), "bucket", "left_semi").select("bucket", "id", "component")
+
+
+def pairs_with_hubs(mixed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each bucket's hub with the members of other components.
+
+    The hub is the member that meets most others over all buckets.  An original meets its
+    copies in more buckets than these meet each other.
+    """
+    sizes = mixed.groupBy("bucket").agg(F.count("id").alias("size"))
+    met = mixed.join(sizes, "bucket").groupBy("id").agg(F.sum("size").alias("met"))
+    hubs = mixed.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id", "component")).alias("hub"))
+    return (mixed.join(hubs, "bucket").where("component != hub.component")
+            .select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct())
+
+
 def grouped_rows(docs: DataFrame, words: int, similarity: int) -> DataFrame:
     """What ``group_near_duplicates`` returns, with the ``digest`` of each row's shingle set."""
     steps = Steps(docs.sparkSession, "near-duplicates")
@@ -219,11 +239,15 @@ def grouped_rows(docs: DataFrame, words: int, similarity: int) -> DataFrame:
     links = steps.write(linked(pairs, classes, texts, words, similarity), "links")
     labels = join_components(steps, labels, links, "components")
 
+    # Edited copies may be similar to their original alone, which needn't be the first of its buckets.
+    mixed = steps.write(in_mixed_buckets(members.join(firsts.where("size > 2"), "bucket", "left_semi"), labels), "mixed")
+    if not mixed.isEmpty():
+        links = steps.write(linked(pairs_with_hubs(mixed), classes, texts, words, similarity), "hub-links")
+        labels = join_components(steps, labels, links, "hub-components")
+        mixed = in_mixed_buckets(mixed, labels)
+
     # What is left: members of buckets that still hold several components.
-    rest = members.join(firsts.where("size > 2"), "bucket").join(labels, "id").select("bucket", "id", "component")
-    mixed = rest.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("last"))
-    apart = steps.write(rest.join(mixed.where("least != last"), "bucket", "left_semi")
-                        .select("id", "component").distinct(), "apart")
+    apart = steps.write(mixed.select("id", "component").distinct(), "apart")
     if not apart.isEmpty():
         rare = rare_shingles(texts.join(classes.join(apart, "id", "left_semi"), "doc_id"), words, similarity)
         rare = steps.write(rare.join(apart, "id"), "rare")
