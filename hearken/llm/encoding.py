@@ -25,8 +25,9 @@ OTHER_SPACE = re.compile(r"[\t\r\x0b\x0c\x1c-\x1f\x85\xa0  -     
 INNER_SPACE = re.compile("[^ĠÂł]Ġ|[ ▁]")
 #: Parts the pieces encoded in one call; a control character that texts hardly hold.
 MARK = "\x01"
-#: Pieces a worker remembers, about 200 bytes each; beyond it the cache starts anew.
-CACHE_PIECES = 1_000_000
+#: Pieces a worker remembers, about 160 bytes each; beyond it the cache starts anew.  Workers keep
+#: this memory while they run later jobs, so a larger cache takes it from those.
+CACHE_PIECES = 500_000
 #: Characters whose pieces are held at once.
 CHUNK_CHARS = 1_000_000
 JOINED_PIECES = 50
