@@ -4,7 +4,9 @@ Reads can be split into parallel range queries on a numeric column
 (``partition_column`` with bounds and a partition count); without them a
 table is read by a single task, which does not scale.  Filters and column
 selections are pushed into the database's query.  Writes replace a whole
-table, which is how every warehouse table is refreshed.
+table, which is how every warehouse table is refreshed.  The rows go to a new
+table first, which then takes the old one's place in one transaction, so a
+write that fails leaves the old table as it was.
 
 Strings are created as the database's large text type unless given a width
 in ``string_columns``; give one to every string column that queries filter
@@ -14,6 +16,9 @@ width must not receive NULLs on databases that map it to a fixed type.)
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +65,70 @@ class JdbcStore:
 
     def write(self, df: DataFrame, table: str,
               string_columns: dict[str, int] | None = None) -> None:
-        """Replace ``table`` with the rows of ``df``."""
-        writer = (df.write.format("jdbc").mode("overwrite").option("url", self.url)
+        """Replace ``table`` with the rows of ``df``, or leave it as it is if that fails.
+
+        Databases that commit each change of a table by itself (MySQL, Oracle) lack the
+        table for a moment between dropping the old one and renaming the new one.
+        """
+        spark, new = df.sparkSession, f"{table}_{uuid.uuid4().hex[:8]}"
+        try:
+            self._create(df, new, string_columns)
+        except Exception:
+            if self.exists(spark, new):
+                self._execute(spark, [f"DROP TABLE {new}"])
+            raise
+        # Should the exchange fail, the new table stays: its rows are whole and may be all that is left.
+        old = [f"DROP TABLE {table}"] if self.exists(spark, table) else []
+        self._execute(spark, [*old, self._rename(new, table)])
+
+    def exists(self, spark: SparkSession, table: str) -> bool:
+        """Whether the database lists ``table``.  A database that can't be reached raises an error."""
+        schema, _, name = table.rpartition(".")
+        with self._connection(spark) as connection:
+            schema = schema or connection.getSchema() or connection.getCatalog() or ""
+            for spelling in {name, name.upper(), name.lower()}:
+                found = connection.getMetaData().getTables(None, None, spelling, None)
+                while found.next():
+                    # MySQL calls a schema a catalog.
+                    owner = found.getString("TABLE_SCHEM") or found.getString("TABLE_CAT") or ""
+                    if found.getString("TABLE_NAME") == spelling and owner.lower() == schema.lower():
+                        return True
+        return False
+
+    def _rename(self, old: str, new: str) -> str:
+        name, database = new.rpartition(".")[2], self.url.split(":")[1]
+        if database == "derby":
+            return f"RENAME TABLE {old} TO {name}"
+        if database == "sqlserver":
+            return f"EXEC sp_rename '{old}', '{name}'"
+        return f"ALTER TABLE {old} RENAME TO {new if database in ('mysql', 'mariadb') else name}"
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator:
+        """A connection of Spark's driver, opened as Spark opens its own."""
+        sql = spark.sparkContext._jvm.org.apache.spark.sql
+        options = sql.execution.datasources.jdbc.JDBCOptions(
+            self.url, "unused", spark.sparkContext._jvm.PythonUtils.toScalaMap(self._props()))
+        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        try:
+            yield connection
+        finally:
+            connection.close()
+
+    def _execute(self, spark: SparkSession, statements: list[str]) -> None:
+        """Run all ``statements`` in one transaction."""
+        with self._connection(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
+    def _create(self, df: DataFrame, table: str, string_columns: dict[str, int] | None) -> None:
+        writer = (df.write.format("jdbc").mode("errorifexists").option("url", self.url)
                   .option("dbtable", table).option("batchsize", str(self.batch_size)))
         if string_columns:
             types = ", ".join(f"{c} VARCHAR({n})" for c, n in string_columns.items())
@@ -130,11 +197,7 @@ class JdbcWarehouse:
         return self.store.read(self.spark, name)
 
     def exists(self, name: str) -> bool:
-        try:
-            self.store.read(self.spark, name).schema
-            return True
-        except Exception:
-            return False
+        return self.store.exists(self.spark, name)
 
     def publish(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
         ensure_checkpoint_dir(self.spark)

@@ -101,6 +101,24 @@ def test_jdbc_round_trip_with_partitioned_read(spark, tmp_path):
     assert store.read(spark, "CALLS").count() == 5
 
 
+def test_failed_database_write_leaves_the_old_table(spark, tmp_path):
+    store = JdbcStore(f"jdbc:derby:memory:fail{tmp_path.name};create=true",
+                      driver="org.apache.derby.jdbc.EmbeddedDriver")
+    failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("lost"))).otherwise(
+        F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        store.write(failing, "totals")
+    assert not store.exists(spark, "totals")
+    store.write(spark.range(5), "totals")
+    with pytest.raises(Exception, match="lost"):
+        store.write(failing, "totals")
+    assert store.read(spark, "totals").count() == 5
+    tables = store.read(spark, "(select tablename from sys.systables where tabletype = 'T') t")
+    assert [row[0] for row in tables.collect()] == ["TOTALS"]
+    store.write(spark.range(7), "totals")
+    assert store.exists(spark, "totals") and store.read(spark, "totals").count() == 7
+
+
 def test_refresh_into_a_database_warehouse(spark, tmp_path):
     fixtures.write_sources(spark, str(tmp_path / "src"))
     parquet = JobContext.open(spark, str(tmp_path / "src"), str(tmp_path / "wh"))
