@@ -23,7 +23,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearken.session import ensure_checkpoint_dir
 from hearken.sources.catalog import SCHEMAS, SOURCE_SCHEMAS, declare
 
 
@@ -182,9 +181,8 @@ class JdbcSourceTables:
 class JdbcWarehouse:
     """Warehouse tables kept in a database, with the interface of ``Warehouse``.
 
-    Every write replaces the whole table.  The rows are first materialised in
-    the checkpoint folder, so a plan that reads the table it replaces (which
-    a plain JDBC overwrite would empty) is safe.  String columns are created
+    Every write replaces the whole table once all rows are stored, so a plan
+    may read the table that it replaces.  String columns are created
     with a width so that filters on them can run in the database.
     """
 
@@ -200,9 +198,7 @@ class JdbcWarehouse:
         return self.store.exists(self.spark, name)
 
     def publish(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-        ensure_checkpoint_dir(self.spark)
-        rows = df.checkpoint(eager=True)
         strings = {f.name: self.string_width for f in df.schema.fields
                    if f.dataType.typeName() == "string"}
-        self.store.write(rows, name, string_columns=strings)
+        self.store.write(df, name, string_columns=strings)
         return self.read(name).select(*df.columns)

@@ -117,6 +117,8 @@ def test_failed_database_write_leaves_the_old_table(spark, tmp_path):
     assert [row[0] for row in tables.collect()] == ["TOTALS"]
     store.write(spark.range(7), "totals")
     assert store.exists(spark, "totals") and store.read(spark, "totals").count() == 7
+    warehouse = JdbcWarehouse(spark, store)
+    assert warehouse.publish(warehouse.read("totals").where("id > 2"), "totals").count() == 4
 
 
 def test_refresh_into_a_database_warehouse(spark, tmp_path):
