@@ -185,16 +185,16 @@ def join_components(steps: Steps, labels: DataFrame, links: DataFrame, name: str
         hooks = (ends.where("of_a != of_b")
                  .select(F.greatest("of_a", "of_b").alias("old"), F.least("of_a", "of_b").alias("new"))
                  .groupBy("old").agg(F.min("new").alias("new")))
-        hooks = steps.write(hooks, f"{name}-hooks-{turn}")
+        hooks = steps.write_alone(hooks, f"{name}-hooks-{turn}")
         if hooks.isEmpty():
             return labels
         for jump in range(64):
             further = hooks.select(F.col("old").alias("new"), F.col("new").alias("end"))
             if hooks.join(further, "new", "left_semi").isEmpty():
                 break
-            hooks = steps.write(hooks.join(further, "new", "left").select(
+            hooks = steps.write_alone(hooks.join(further, "new", "left").select(
                 "old", F.coalesce("end", "new").alias("new")), f"{name}-hooks-{turn}-{jump}")
-        labels = steps.write(labels.join(hooks, F.col("component") == F.col("old"), "left").select(
+        labels = steps.write_alone(labels.join(hooks, F.col("component") == F.col("old"), "left").select(
             "id", F.coalesce("new", "component").alias("component")), f"{name}-labels-{turn}")
     raise RuntimeError("components did not settle")
 
@@ -222,38 +222,46 @@ def pairs_with_hubs(mixed: DataFrame) -> DataFrame:
 def grouped_rows(docs: DataFrame, words: int, similarity: int) -> DataFrame:
     """What ``group_near_duplicates`` returns, with the ``digest`` of each row's shingle set."""
     steps = Steps(docs.sparkSession, "near-duplicates")
-    signed = steps.write(signatures(docs, words).withColumn("row", F.monotonically_increasing_id()), "signatures")
+    signed = steps.write_alone(signatures(docs, words).withColumn("row", F.monotonically_increasing_id()), "signatures")
     named = signed.where("doc_id is not null and digest is not null")
     # A class is named by the row that stands for it, as ids may repeat.
     first = F.min(F.struct("doc_id", "row"))
-    classes = steps.write(named.groupBy("digest").agg(first.alias("first")).select(
+    classes = steps.write_alone(named.groupBy("digest").agg(first.alias("first")).select(
         "digest", F.col("first.doc_id").alias("doc_id"), F.col("first.row").alias("id")), "classes")
-    keys = steps.write(named.select(F.col("row").alias("id"), "keys").join(classes, "id", "left_semi"), "keys")
+    keys = steps.write_alone(named.select(F.col("row").alias("id"), "keys").join(classes, "id", "left_semi"), "keys")
     members = keys.select("id", F.explode("keys").alias("bucket"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     labels = classes.select("id", F.col("id").alias("component"))
-    firsts = steps.write(members.groupBy("bucket").agg(F.min("id").alias("a"), F.count("id").alias("size"))
+    firsts = steps.write_alone(members.groupBy("bucket").agg(F.min("id").alias("a"), F.count("id").alias("size"))
                          .where("size > 1"), "firsts")
-    pairs = members.join(firsts, "bucket").where("id != a").select("a", F.col("id").alias("b")).distinct()
-    links = steps.write(linked(pairs, classes, texts, words, similarity), "links")
+    pairs = steps.write_alone(
+        members.join(firsts, "bucket").where("id != a").select("a", F.col("id").alias("b")).distinct(), "pairs")
+    # Only texts that share a bucket are ever compared, so the others are not shuffled again.
+    met = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id", "left_semi")
+    texts = steps.write_alone(texts.join(met, "doc_id", "left_semi"), "texts")
+    links = steps.write_alone(linked(pairs, classes, texts, words, similarity), "links")
     labels = join_components(steps, labels, links, "components")
 
     # Edited copies may be similar to their original alone, which needn't be the first of its buckets.
-    mixed = steps.write(in_mixed_buckets(members.join(firsts.where("size > 2"), "bucket", "left_semi"), labels), "mixed")
+    crowded = members.join(firsts.where("size > 2"), "bucket", "left_semi")
+    mixed = steps.write_alone(in_mixed_buckets(crowded, labels), "mixed")
+    steps.drop("keys")
     if not mixed.isEmpty():
-        links = steps.write(linked(pairs_with_hubs(mixed), classes, texts, words, similarity), "hub-links")
+        links = steps.write_alone(linked(pairs_with_hubs(mixed), classes, texts, words, similarity), "hub-links")
         labels = join_components(steps, labels, links, "hub-components")
         mixed = in_mixed_buckets(mixed, labels)
 
     # What is left: members of buckets that still hold several components.
-    apart = steps.write(mixed.select("id", "component").distinct(), "apart")
+    apart = steps.write_alone(mixed.select("id", "component").distinct(), "apart")
     if not apart.isEmpty():
         rare = rare_shingles(texts.join(classes.join(apart, "id", "left_semi"), "doc_id"), words, similarity)
-        rare = steps.write(rare.join(apart, "id"), "rare")
-        links = steps.write(linked(possible_pairs(rare, similarity), classes, texts, words, similarity), "late-links")
+        rare = steps.write_alone(rare.join(apart, "id"), "rare")
+        pairs = possible_pairs(rare, similarity)
+        links = steps.write_alone(linked(pairs, classes, texts, words, similarity), "late-links")
         labels = join_components(steps, labels, links, "late-components")
 
+    steps.drop("texts")
     labelled = classes.join(labels, "id")
     firsts = labelled.groupBy("component").agg(F.min(F.struct("doc_id", F.col("id").alias("row"))).alias("first"))
     component = labelled.join(firsts, "component").select("digest", "first")
@@ -278,12 +286,13 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int =
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` that ``group_near_duplicates`` keeps: one of each component."""
     steps = Steps(docs.sparkSession, "near-duplicates-kept")
-    rows = steps.write(grouped_rows(docs, words, similarity).where("doc_id is not null")
+    rows = steps.write_alone(grouped_rows(docs, words, similarity).where("doc_id is not null")
                        .select("doc_id", "digest", "kept"), "rows")
     copies = rows.where("not kept").select("doc_id").distinct()
     whole = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
     # Ids with both kept and dropped rows: there the text decides, and of equal ones one stays.
-    partly = steps.write(rows.where("kept").join(copies, "doc_id", "left_semi").select("doc_id", "digest"), "partly")
+    partly = steps.write_alone(
+        rows.where("kept").join(copies, "doc_id", "left_semi").select("doc_id", "digest"), "partly")
     if partly.isEmpty():
         return whole
     digest = F.udf(lambda text: set_digest(shingle_set(text, words)), "binary")
