@@ -70,6 +70,27 @@ def test_pieces_give_the_ids_of_whole_texts(vocabulary, texts, name):
         assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(chunk)] == encoded(vocabulary(name), chunk)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_pieces_are_put_together_from_known_words(vocabulary, name):
+    with open(vocabulary(name), encoding="utf-8") as file:
+        encoder = encoding.PieceEncoder(file.read())
+    encoder.encode(["Été, then Über.\nAlpha beta gamma."])
+    encoder.tokenizer = encoder.model = None  # nothing is left to encode
+    text = "Été then, Über,\nAlpha beta.\nAlpha gamma, then."
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == encoded(vocabulary(name), [text])[0]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_any_mixture_of_characters_gives_the_library_ids(vocabulary, name):
+    """Made-up texts of letters, marks and white space in any order."""
+    pick = random.Random(5)
+    signs = [*"abstTHE éÉßÿ×÷İıſœ .,;:!?-_()[]{}<>|#'\"`~\n\n  19\t\u0301\u0338\xa0\xad", "'s", "'LL", "<|endoftext|>"]
+    texts = ["".join(pick.choices(signs, k=pick.randint(1, 60))) for _ in range(5000)]
+    with open(vocabulary(name), encoding="utf-8") as file:
+        encoder = encoding.PieceEncoder(file.read())
+    assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == encoded(vocabulary(name), texts)
+
+
 def test_token_counts(docs, texts, vocabulary):
     got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in
            token_counts.count_tokens(docs, vocabulary("byte_bpe_50k.json")).collect()}
@@ -153,6 +174,20 @@ def test_near_duplicates_match_brute_force(spark, docs, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_only_texts_with_a_common_bucket_are_compared(spark, monkeypatch):
+    copy, seen, linked = words(30, 60), [], near_duplicates.linked
+
+    def watched(pairs, classes, texts, *rest):
+        seen.append({r.doc_id for r in texts.collect()})
+        return linked(pairs, classes, texts, *rest)
+
+    monkeypatch.setattr(near_duplicates, "linked", watched)
+    rows = [(0, copy), (1, f"{copy} end"), *((n, words(n + 31, 60)) for n in range(2, 9))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates.group_near_duplicates(table).where("not kept").count() == 1
+    assert seen == [{0, 1}]
+
+
 def test_similar_texts_meet_in_a_crowded_bucket(spark):
     """Two texts of similarity 0.75 share one bucket only, with many others that hold the same passage."""
     def keys(text):
