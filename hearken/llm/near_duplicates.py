@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearken.llm.few_keys import split_by_keys, without_keys
 from hearken.llm.shingles import BASE, mix, shingle_set
 from hearken.llm.stages import Steps
 
@@ -226,27 +227,32 @@ def grouped_rows(docs: DataFrame, words: int, similarity: int) -> DataFrame:
     named = signed.where("doc_id is not null and digest is not null")
     # A class is named by the row that stands for it, as ids may repeat.
     first = F.min(F.struct("doc_id", "row"))
-    classes = steps.write_alone(named.groupBy("digest").agg(first.alias("first")).select(
-        "digest", F.col("first.doc_id").alias("doc_id"), F.col("first.row").alias("id")), "classes")
-    keys = steps.write_alone(named.select(F.col("row").alias("id"), "keys").join(classes, "id", "left_semi"), "keys")
-    members = keys.select("id", F.explode("keys").alias("bucket"))
+    classes = steps.write_alone(named.groupBy("digest").agg(first.alias("first"), F.count("row").alias("n")).select(
+        "digest", F.col("first.doc_id").alias("doc_id"), F.col("first.row").alias("id"), "n"), "classes")
+    rows = steps.write_alone(signed.drop("keys"), "rows")
+    copies = steps.write_alone(rows.where("doc_id is not null").join(classes.where("n > 1").select("digest", "id"), "digest")
+                               .where("row != id").select("row"), "copies")
+    members = without_keys(named.select("row", "keys"), copies, "row").select(
+        F.col("row").alias("id"), F.explode("keys").alias("bucket"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     labels = classes.select("id", F.col("id").alias("component"))
     firsts = steps.write_alone(members.groupBy("bucket").agg(F.min("id").alias("a"), F.count("id").alias("size"))
-                         .where("size > 1"), "firsts")
-    pairs = steps.write_alone(
-        members.join(firsts, "bucket").where("id != a").select("a", F.col("id").alias("b")).distinct(), "pairs")
-    # Only texts that share a bucket are ever compared, so the others are not shuffled again.
-    met = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id", "left_semi")
-    texts = steps.write_alone(texts.join(met, "doc_id", "left_semi"), "texts")
+                               .where("size > 1"), "firsts")
+    # Most buckets hold one text, so their members are left out before the join.
+    members = steps.write_alone(split_by_keys(members, firsts, "bucket")[0].join(firsts, "bucket"), "members")
+    steps.drop("signatures")
+    pairs = steps.write_alone(members.where("id != a").select("a", F.col("id").alias("b")).distinct(), "pairs")
+    # Only texts that share a bucket are ever compared, so the others are not shuffled.
+    met = steps.write_alone(classes.join(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id", "left_semi")
+                            .select("doc_id"), "met")
+    texts = steps.write_alone(split_by_keys(texts, met, "doc_id")[0].join(met, "doc_id", "left_semi"), "texts")
     links = steps.write_alone(linked(pairs, classes, texts, words, similarity), "links")
     labels = join_components(steps, labels, links, "components")
 
     # Edited copies may be similar to their original alone, which needn't be the first of its buckets.
-    crowded = members.join(firsts.where("size > 2"), "bucket", "left_semi")
-    mixed = steps.write_alone(in_mixed_buckets(crowded, labels), "mixed")
-    steps.drop("keys")
+    mixed = steps.write_alone(in_mixed_buckets(members.where("size > 2"), labels), "mixed")
+    steps.drop("members")
     if not mixed.isEmpty():
         links = steps.write_alone(linked(pairs_with_hubs(mixed), classes, texts, words, similarity), "hub-links")
         labels = join_components(steps, labels, links, "hub-components")
@@ -265,7 +271,7 @@ def grouped_rows(docs: DataFrame, words: int, similarity: int) -> DataFrame:
     labelled = classes.join(labels, "id")
     firsts = labelled.groupBy("component").agg(F.min(F.struct("doc_id", F.col("id").alias("row"))).alias("first"))
     component = labelled.join(firsts, "component").select("digest", "first")
-    return signed.join(component, "digest", "left").select(
+    return rows.join(component, "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id"))
         .alias("component_id"), (F.col("doc_id").isNull() | F.col("first").isNull() | (F.col("row") == F.col("first.row")))
         .alias("kept"), "digest")

@@ -16,6 +16,7 @@ from hearken.llm import (
     benchmark_leaks,
     binary_search,
     encoding,
+    few_keys,
     near_duplicates,
     packing,
     shared_lines,
@@ -188,6 +189,34 @@ def test_only_texts_with_a_common_bucket_are_compared(spark, monkeypatch):
     assert seen == [{0, 1}]
 
 
+def test_rows_without_a_partner_are_left_out_of_joins(spark, monkeypatch):
+    copy, seen, split = words(30, 60), defaultdict(list), few_keys.split_by_keys
+
+    def watched(rows, keys, name):
+        parts = split(rows, keys, name)
+        seen[name].append((parts[0].count(), rows.count()))
+        return parts
+
+    monkeypatch.setattr(near_duplicates, "split_by_keys", watched)
+    rows = [(0, copy), (1, f"{copy} end"), *((n, words(n + 31, 60)) for n in range(2, 9))]
+    near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert seen["doc_id"] == [(2, 9)]
+    (joined, members), = seen["bucket"]
+    assert members == 9 * near_duplicates.BANDS and joined <= 2 * near_duplicates.BANDS
+
+
+@pytest.mark.parametrize("kind", ["int", "long", "string"])
+def test_rows_are_split_by_keys_of_another_type(spark, kind):
+    rows = spark.createDataFrame([(n,) for n in [None, *range(200), 7]], "id long").select(F.col("id").cast(kind), F.lit("x"))
+    keys = spark.createDataFrame([(n,) for n in [None, *range(0, 400, 7), 7]], "id long")
+    possible, others = few_keys.split_by_keys(rows, keys, "id")
+    assert possible.columns == others.columns == rows.columns
+    assert possible.count() + others.count() == rows.count()
+    assert {n for n in range(0, 200, 7)} <= {int(r.id) for r in possible.where("id is not null").collect()}
+    left = few_keys.without_keys(rows, keys, "id").collect()
+    assert Counter(r.id and int(r.id) for r in left) == Counter([None, *(n for n in range(200) if n % 7)])
+
+
 def test_similar_texts_meet_in_a_crowded_bucket(spark):
     """Two texts of similarity 0.75 share one bucket only, with many others that hold the same passage."""
     def keys(text):
