@@ -295,7 +295,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = WORDS, similarity: int =
     rows = steps.write_alone(grouped_rows(docs, words, similarity).where("doc_id is not null")
                        .select("doc_id", "digest", "kept"), "rows")
     copies = rows.where("not kept").select("doc_id").distinct()
-    whole = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    whole = without_keys(docs, copies, "doc_id")
     # Ids with both kept and dropped rows: there the text decides, and of equal ones one stays.
     partly = steps.write_alone(
         rows.where("kept").join(copies, "doc_id", "left_semi").select("doc_id", "digest"), "partly")

@@ -205,6 +205,19 @@ def test_rows_without_a_partner_are_left_out_of_joins(spark, monkeypatch):
     assert members == 9 * near_duplicates.BANDS and joined <= 2 * near_duplicates.BANDS
 
 
+def test_documents_without_copies_stay_where_they_are(spark):
+    """Shuffled rows would come back sorted by id or hash."""
+    rows = [(40, f"{words(31, 60)} end"), *((n, words(n + 31, 60)) for n in reversed(range(40)))]
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert [r.doc_id for r in left] == list(reversed(range(40)))
+
+
 @pytest.mark.parametrize("kind", ["int", "long", "string"])
 def test_rows_are_split_by_keys_of_another_type(spark, kind):
     rows = spark.createDataFrame([(n,) for n in [None, *range(200), 7]], "id long").select(F.col("id").cast(kind), F.lit("x"))
